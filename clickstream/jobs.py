@@ -26,11 +26,14 @@ from clickstream.operators import pages as P
 from clickstream.operators import quality as Q
 from clickstream.operators.sessions import anchored_sessions
 from clickstream.plans import traffic as T
+from clickstream.plans.session_store import ANCHORED, GAP, SessionStore, merge_by_received_at
 from clickstream.runtime import scratch_path
+from clickstream.streaming import log_stream as LS
+from clickstream.streaming import session_stream as SS
 from clickstream.sinks.writers import parquet_sink, read_text_report, write_parquet, write_text_reports
 from clickstream.sources import logs
-from clickstream.sources.tables import (LOG_MANIFEST, event_hits, hits_from_table, page_hit_hits, page_hits,
-                                        read_table)
+from clickstream.sources.tables import (ACCESS_LOG, LOG_MANIFEST, PAGE_HITS, event_hits, hits_from_table,
+                                        page_hit_hits, page_hits, read_table, table_path)
 
 WINDOW_S = 900
 
@@ -343,3 +346,67 @@ def client_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uri_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.spelling_variants(page_hits(spark, tables_dir), "uri", Q.nfc_lower)
+
+
+# -- incremental and streaming ---------------------------------------------------
+
+def _stream_source(tables_dir: str, name: str) -> str:
+    """A glob naming the table's files, which a file stream can follow."""
+    return f"{tables_dir.rstrip('/')}/{name}*.parquet"
+
+
+def incremental_log_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           batch_size: int = 8) -> DataFrame:
+    """Ingest log files as the manifest records their deliveries, each file once."""
+    out = out_dir or scratch_path(spark, "incremental")
+    manifest = read_table(spark, tables_dir, LOG_MANIFEST)
+    store = LS.ingest_deliveries(spark, manifest, read_table(spark, tables_dir, ACCESS_LOG), out, batch_size)
+    return LS.committed_hits(spark, store).select("log_file", "line_no", "client", "ts", "uri", "delivery_id")
+
+
+def streaming_log_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = (out_dir or scratch_path(spark, "log-stream")).rstrip("/")
+    schema = spark.read.parquet(table_path(tables_dir, ACCESS_LOG)).schema
+    store = LS.stream_log_lines(spark, _stream_source(tables_dir, ACCESS_LOG), schema, f"{out}/store", f"{out}/checkpoint")
+    return store.hits().select("log_file", "line_no", "client", "ts", "uri")
+
+
+def streaming_requests_per_minute(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = (out_dir or scratch_path(spark, "minute-stream")).rstrip("/")
+    schema = spark.read.parquet(table_path(tables_dir, ACCESS_LOG)).schema
+    store = LS.stream_log_lines(spark, _stream_source(tables_dir, ACCESS_LOG), schema, f"{out}/store", f"{out}/checkpoint")
+    return store.requests_per_minute()
+
+
+def _stream_store(spark: SparkSession, tables_dir: str, rule: str, out_dir: str | None) -> SessionStore:
+    out = (out_dir or scratch_path(spark, f"{rule}-session-stream")).rstrip("/")
+    schema = spark.read.parquet(table_path(tables_dir, PAGE_HITS)).schema
+    return SS.stream_sessions(spark, _stream_source(tables_dir, PAGE_HITS), schema, f"{out}/store",
+                              f"{out}/checkpoint", WINDOW_S, rule)
+
+
+def streaming_sessionize(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    store = _stream_store(spark, tables_dir, ANCHORED, out_dir)
+    return store.sessions().select("client", "session_start", "session_end", "hit_count", "duration_us",
+                                   "once_only_urls")
+
+
+def streaming_gap_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    store = _stream_store(spark, tables_dir, GAP, out_dir)
+    return store.sessions().select("client", "session_start", "session_end", "hit_count", "once_only_urls")
+
+
+def session_table_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         batch_hours: int = 6) -> DataFrame:
+    """Merge ``page_hits`` into a stored session table in ``received_at`` ranges."""
+    store = SessionStore(spark, out_dir or scratch_path(spark, "session-upsert"), WINDOW_S, ANCHORED)
+    merge_by_received_at(store, page_hits(spark, tables_dir), batch_hours)
+    return store.sessions().select(*M.FACT_COLUMNS)
+
+
+def streaming_sessions_with_watermark(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                      lateness_s: int = 3600) -> DataFrame:
+    out = (out_dir or scratch_path(spark, "watermark-stream")).rstrip("/")
+    schema = spark.read.parquet(table_path(tables_dir, PAGE_HITS)).schema
+    return SS.run_watermarked(spark, _stream_source(tables_dir, PAGE_HITS), schema, f"{out}/sessions",
+                              f"{out}/checkpoint", WINDOW_S, lateness_s)
