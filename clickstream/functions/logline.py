@@ -83,18 +83,20 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Append ``client, ts, uri, reject_reason`` to a DataFrame of raw lines.
 
     ``client``, ``ts`` and ``uri`` are null for rejected lines.  Tokens and the
-    time are projected once, so the optimizer does not copy the split into
-    every expression that uses it.
+    time are projected once and the fields come out of a generator, so the
+    optimizer neither copies the split into every expression that uses it nor
+    into filters on the result.
     """
     cols = df.columns
     toks = df.select(*cols, tokens(F.col(line)).alias("_toks"))
     timed = toks.select(*cols, "_toks", parse_time(_token(F.col("_toks"), TS_TOKEN)).alias("_ts"))
     judged = timed.select(*cols, "_toks", "_ts", reject_reason(F.col("_toks"), F.col("_ts")).alias("reject_reason"))
     ok = F.col("reject_reason").isNull()
-    return judged.select(
-        *cols,
+    fields = F.struct(
         F.when(ok, F.substring_index(_token(F.col("_toks"), CLIENT_TOKEN), ":", 1)).alias("client"),
         F.when(ok, F.col("_ts")).alias("ts"),
         F.when(ok, _token(F.col("_toks"), URI_TOKEN)).alias("uri"),
-        "reject_reason",
-    )
+        F.col("reject_reason").alias("reject_reason"))
+    # The one-row generator is a barrier: filters on the parsed fields stay
+    # above it instead of being pushed down with a copy of the split inlined.
+    return judged.select(*cols, F.inline(F.array(fields)))

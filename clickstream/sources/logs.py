@@ -58,10 +58,12 @@ def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored line table, each position once: ``log_file, line_no, line``.
 
     Rows equal in ``(log_file, line_no)`` are copies from a redelivered file,
-    so one of each is kept.  The shuffle is keyed on the position, which is
-    unique apart from those copies, so it cannot skew.
+    identical in every column, so ``distinct`` keeps one of each with a hash
+    aggregate (map-side first, which drops most copies before the shuffle).
+    The shuffle is keyed on whole rows, unique apart from those copies, so it
+    cannot skew.
     """
-    return read_table(spark, tables_dir, ACCESS_LOG).dropDuplicates(["log_file", "line_no"])
+    return read_table(spark, tables_dir, ACCESS_LOG).select("log_file", "line_no", "line").distinct()
 
 
 def scanned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
