@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstream.operators import approx as A
+from clickstream.operators import forecast as FC
 from clickstream.operators import load as L
 from clickstream.operators import metrics as M
 from clickstream.operators import pages as P
@@ -410,3 +411,32 @@ def streaming_sessions_with_watermark(spark: SparkSession, tables_dir: str, out_
     schema = spark.read.parquet(table_path(tables_dir, PAGE_HITS)).schema
     return SS.run_watermarked(spark, _stream_source(tables_dir, PAGE_HITS), schema, f"{out}/sessions",
                               f"{out}/checkpoint", WINDOW_S, lateness_s)
+
+
+# -- forecasts and models ---------------------------------------------------------
+
+def load_forecast_next_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FC.forecast_next_minute(L.requests_per_minute(_log_hits(spark, tables_dir)))
+
+
+def session_duration_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client, the predicted duration (s) of their next anchored session."""
+    facts = _app_facts(spark, tables_dir).withColumn("duration_s", F.col("duration_us") / 1e6)
+    pred = FC.predict_next_session(facts, "duration_s")
+    return pred.select("client", "sessions", "last_session_start", F.col("predicted").alias("predicted_duration_s"))
+
+
+def once_only_urls_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client, the predicted number of once-only URLs in their next anchored session."""
+    pred = FC.predict_next_session(_app_facts(spark, tables_dir), "once_only_urls")
+    return pred.select("client", "sessions", "last_session_start", F.col("predicted").alias("predicted_once_only_urls"))
+
+
+def client_engagement_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behaviour clusters of clients, from the application export and from the balancer log."""
+    app = FC.client_features(_app_facts(spark, tables_dir)).withColumn("source", F.lit("page_hits"))
+    log_hits = _log_hits(spark, tables_dir).select("client", "ts", "uri")
+    log = FC.client_features(M.session_facts(anchored_sessions(log_hits, WINDOW_S))).withColumn("source", F.lit("lb_access_log"))
+    both = app.unionByName(log)
+    clustered = FC.engagement_clusters(both)
+    return clustered.select("source", "client", "hits", "sessions", "mean_duration_s", "once_only_per_session", "cluster")
