@@ -238,6 +238,12 @@ def window_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.window_sweep(page_hit_hits(spark, tables_dir))
 
 
+def gap_sessions_hits(spark: SparkSession, tables_dir: str, gap_s: int = WINDOW_S) -> DataFrame:
+    """Exported hits labelled with their inactivity-gap session."""
+    from clickstream.operators.sessions import gap_sessions
+    return gap_sessions(page_hit_hits(spark, tables_dir), gap_s)
+
+
 def gap_sessionize(spark: SparkSession, tables_dir: str, gap_s: int = WINDOW_S) -> DataFrame:
     return T.gap_facts(page_hit_hits(spark, tables_dir), gap_s)
 

@@ -27,6 +27,10 @@ from clickstream.runtime import ensure_checkpoint_dir
 
 LINE_COLUMNS = ["log_file", "line_no", "line"]
 
+POSITION_SCHEMA = "log_file string, line_no int, batch_id string"
+QUARANTINE_SCHEMA = "log_file string, line_no int, line string, reject_reason string, batch_id string"
+MINUTE_SCHEMA = "minute timestamp, client string, n bigint, batch_id string"
+
 
 def _write_batch(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -44,11 +48,18 @@ class LineStore:
     def _part(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def _has_files(self, name: str) -> bool:
+        try:
+            self.spark.read.parquet(self._part(name)).schema
+            return True
+        except Exception:
+            return False
+
     def _seen_positions(self, files: DataFrame, batch_id: str) -> DataFrame | None:
         parts = []
         for name in ("hits", "quarantine"):
             if _exists(self.spark, self._part(name)):
-                stored = self.spark.read.parquet(self._part(name))
+                stored = self.spark.read.schema(POSITION_SCHEMA).parquet(self._part(name))
                 parts.append(stored.where(F.col("batch_id") != batch_id).select("log_file", "line_no"))
         if not parts:
             return None
@@ -78,17 +89,21 @@ class LineStore:
         _write_batch(minutes, self._part("minutes"))
 
     def hits(self, batches: DataFrame | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self._part("hits"))
+        schema = "log_file string, line_no int, client string, ts timestamp, uri string"
+        probe = self.spark.read.parquet(self._part("hits")) if self._has_files("hits") else None
+        if probe is not None and "delivery_id" in probe.columns:
+            schema += ", delivery_id bigint"
+        df = self.spark.read.schema(schema + ", batch_id string").parquet(self._part("hits"))
         if batches is not None:
             df = df.join(batches, "batch_id", "left_semi")
         return df.drop("batch_id")
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self._part("quarantine")).drop("batch_id")
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self._part("quarantine")).drop("batch_id")
 
     def requests_per_minute(self) -> DataFrame:
         """Requests and distinct clients per minute over everything merged so far."""
-        parts = self.spark.read.parquet(self._part("minutes"))
+        parts = self.spark.read.schema(MINUTE_SCHEMA).parquet(self._part("minutes"))
         return parts.groupBy("minute").agg(F.sum("n").cast("bigint").alias("requests"),
                                            F.count_distinct("client").alias("clients"))
 
