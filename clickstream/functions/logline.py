@@ -79,6 +79,25 @@ def reject_reason(toks: Column, ts: Column) -> Column:
              .when(~_token(toks, CLIENT_TOKEN).rlike(_CLIENT_RE), F.lit(BAD_CLIENT)))
 
 
+#: Other tokens of the classic layout, read by :func:`backend_fields`.
+BACKEND_TIME_TOKEN, LB_STATUS_TOKEN, BACKEND_STATUS_TOKEN = 5, 7, 8
+
+
+def backend_fields(line: Column) -> list[Column]:
+    """``lb_status int, backend_status int, backend_seconds double`` of a line.
+
+    Failed requests write ``-`` and ``-1`` in the backend fields; those become
+    null.  Meant for lines that passed validation.
+    """
+    toks = tokens(line)
+    backend_time = _token(toks, BACKEND_TIME_TOKEN).try_cast("double")
+    return [
+        _token(toks, LB_STATUS_TOKEN).try_cast("int").alias("lb_status"),
+        _token(toks, BACKEND_STATUS_TOKEN).try_cast("int").alias("backend_status"),
+        F.when(backend_time >= 0, backend_time).alias("backend_seconds"),
+    ]
+
+
 def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Append ``client, ts, uri, reject_reason`` to a DataFrame of raw lines.
 

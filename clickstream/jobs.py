@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstream.operators import approx as A
+from clickstream.operators import backend as BK
 from clickstream.operators import forecast as FC
 from clickstream.operators import load as L
 from clickstream.operators import metrics as M
@@ -446,3 +447,18 @@ def client_engagement_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     both = app.unionByName(log)
     clustered = FC.engagement_clusters(both)
     return clustered.select("source", "client", "hits", "sessions", "mean_duration_s", "once_only_per_session", "cluster")
+
+
+# -- balancer status and latency ----------------------------------------------------
+
+def _kept_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = logs.ingest(logs.log_lines(spark, tables_dir))
+    return parsed.where(F.col("reject_reason").isNull()).select("log_file", "line_no", "ts", "line")
+
+
+def status_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BK.status_code_counts(BK.with_backend_fields(_kept_lines(spark, tables_dir)))
+
+
+def backend_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BK.backend_latency_quantiles(BK.with_backend_fields(_kept_lines(spark, tables_dir)))

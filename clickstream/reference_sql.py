@@ -277,6 +277,13 @@ LATE_LOG_LINES_SQL = "WITH" + _PARSED_LINES + """
 SELECT k.log_file, k.line_no, k.ts, m.interval_start, (epoch_us(m.interval_start) - epoch_us(k.ts))::BIGINT AS lateness_us
 FROM kept k JOIN m ON k.log_file = m.log_file WHERE k.ts < m.interval_start"""
 
+STATUS_CODE_COUNTS_SQL = "WITH" + _PARSED_LINES + """
+, k AS (SELECT p.ts, t[8] AS lb, t[9] AS backend FROM parsed p JOIN tok USING (log_file, line_no)
+        WHERE p.reject_reason IS NULL)
+SELECT date_trunc('hour', ts) AS hour, CAST(TRY_CAST(lb AS INTEGER) // 100 AS VARCHAR) || 'xx' AS status_class,
+       count(*)::BIGINT AS requests, count(*) FILTER (WHERE TRY_CAST(backend AS INTEGER) IS NULL)::BIGINT AS no_backend_response
+FROM k GROUP BY ALL"""
+
 #: Query name -> reference SQL.
 BY_QUERY = {
     "log_ingest": LOG_INGEST_SQL,
@@ -320,4 +327,5 @@ BY_QUERY = {
     "hit_lateness_profile": HIT_LATENESS_PROFILE_SQL,
     "client_spelling_variants": CLIENT_SPELLING_VARIANTS_SQL,
     "source_reconciliation_hourly": SOURCE_RECONCILIATION_HOURLY_SQL,
+    "status_code_counts": STATUS_CODE_COUNTS_SQL,
 }
