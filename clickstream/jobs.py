@@ -48,8 +48,8 @@ def _app_facts(spark: SparkSession, tables_dir: str, window_s: int = WINDOW_S) -
     return M.session_facts(_app_sessions(spark, tables_dir, window_s))
 
 
-def _log_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.log_hits(spark, tables_dir)
+def _log_hits(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ("client", "ts", "uri")) -> DataFrame:
+    return logs.log_hits(spark, tables_dir, columns)
 
 
 # -- ingest -----------------------------------------------------------------
@@ -64,11 +64,11 @@ def log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_line_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.rejected_lines(logs.log_lines(spark, tables_dir))
+    return logs.log_rejects(spark, tables_dir)
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.reject_reason_counts(logs.ingest(logs.log_lines(spark, tables_dir)))
+    return Q.reject_reason_counts(logs.log_outcomes(spark, tables_dir))
 
 
 def log_ingest_with_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -271,15 +271,15 @@ def summary_report_sink(spark: SparkSession, tables_dir: str, out_dir: str | Non
 # -- load and volume ------------------------------------------------------------
 
 def requests_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.requests_per(_log_hits(spark, tables_dir), L.SECOND_US, "second")
+    return L.requests_per(_log_hits(spark, tables_dir, ("ts",)), L.SECOND_US, "second")
 
 
 def requests_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.requests_per_minute(_log_hits(spark, tables_dir))
+    return L.requests_per_minute(_log_hits(spark, tables_dir, ("ts", "client")))
 
 
 def peak_load_minutes(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    return L.peak_minutes(L.requests_per_minute(_log_hits(spark, tables_dir)), n)
+    return L.peak_minutes(L.requests_per_minute(_log_hits(spark, tables_dir, ("ts", "client"))), n)
 
 
 def daily_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,41 +288,41 @@ def daily_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.url_hit_counts(_log_hits(spark, tables_dir))
+    return L.url_hit_counts(_log_hits(spark, tables_dir, ("uri", "client")))
 
 
 def top_urls(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    return L.top_urls(L.url_hit_counts(_log_hits(spark, tables_dir)), n)
+    return L.top_urls(L.url_hit_counts(_log_hits(spark, tables_dir, ("uri", "client"))), n)
 
 
 def client_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.client_first_last_seen(_log_hits(spark, tables_dir))
+    return L.client_first_last_seen(_log_hits(spark, tables_dir, ("client", "ts")))
 
 
 def hot_clients(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    return L.hot_clients(_log_hits(spark, tables_dir), n)
+    return L.hot_clients(_log_hits(spark, tables_dir, ("client",)), n)
 
 
 def source_reconciliation_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.hourly_reconciliation(_log_hits(spark, tables_dir), page_hit_hits(spark, tables_dir))
+    return L.hourly_reconciliation(_log_hits(spark, tables_dir, ("ts",)), page_hit_hits(spark, tables_dir))
 
 
 def approx_distinct_clients_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approx_distinct_clients_per_hour(_log_hits(spark, tables_dir))
+    return A.approx_distinct_clients_per_hour(_log_hits(spark, tables_dir, ("ts", "client")))
 
 
 def approx_top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.heavy_hitter_urls(_log_hits(spark, tables_dir))
+    return A.heavy_hitter_urls(_log_hits(spark, tables_dir, ("uri",)))
 
 
 # -- data quality -----------------------------------------------------------------
 
 def log_file_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.file_completeness(read_table(spark, tables_dir, LOG_MANIFEST), logs.log_lines(spark, tables_dir))
+    return Q.file_completeness(read_table(spark, tables_dir, LOG_MANIFEST), read_table(spark, tables_dir, ACCESS_LOG))
 
 
 def late_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.late_lines(_log_hits(spark, tables_dir), read_table(spark, tables_dir, LOG_MANIFEST))
+    return Q.late_lines(_log_hits(spark, tables_dir, ("ts",)), read_table(spark, tables_dir, LOG_MANIFEST))
 
 
 def late_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,7 +330,7 @@ def late_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.repeated_lines(logs.log_lines(spark, tables_dir))
+    return Q.repeated_lines(read_table(spark, tables_dir, ACCESS_LOG))
 
 
 def page_hits_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -423,7 +423,7 @@ def streaming_sessions_with_watermark(spark: SparkSession, tables_dir: str, out_
 # -- forecasts and models ---------------------------------------------------------
 
 def load_forecast_next_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FC.forecast_next_minute(L.requests_per_minute(_log_hits(spark, tables_dir)))
+    return FC.forecast_next_minute(L.requests_per_minute(_log_hits(spark, tables_dir, ("ts", "client"))))
 
 
 def session_duration_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -452,8 +452,8 @@ def client_engagement_clusters(spark: SparkSession, tables_dir: str) -> DataFram
 # -- balancer status and latency ----------------------------------------------------
 
 def _kept_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = logs.ingest(logs.log_lines(spark, tables_dir))
-    return parsed.where(F.col("reject_reason").isNull()).select("log_file", "line_no", "ts", "line")
+    parsed = logs.parsed_table_lines(spark, tables_dir)
+    return parsed.where(F.col("reject_reason").isNull()).select("log_file", "line_no", "ts", "line").distinct()
 
 
 def status_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

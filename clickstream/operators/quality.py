@@ -73,9 +73,15 @@ def late_deliveries(manifest: DataFrame, limit_s: int = LATE_DELIVERY_S) -> Data
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Line texts found at two or more positions (input: one row per position)."""
-    agg = lines.groupBy("line").agg(F.count(F.lit(1)).alias("positions"),
-                                    F.count_distinct("log_file").alias("files"))
+    """Line texts found at two or more distinct positions.
+
+    Copies of a position (redelivered files) are allowed in the input.  Counted
+    per ``(line, file)`` first, with map-side partial aggregation, then per
+    line; a text repeated in every file has one row per file in the second step.
+    """
+    per_file = lines.groupBy("line", "log_file").agg(F.count_distinct("line_no").alias("_n"))
+    agg = per_file.groupBy("line").agg(F.sum("_n").cast("bigint").alias("positions"),
+                                       F.count(F.lit(1)).alias("files"))
     return agg.where(F.col("positions") >= 2)
 
 

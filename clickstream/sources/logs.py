@@ -89,6 +89,31 @@ def rejected_lines(lines: DataFrame, line: str = "line") -> DataFrame:
                   .select("log_file", "line_no", F.col(line).alias("line"), "reject_reason"))
 
 
-def log_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept lines of the stored log, each position once."""
-    return kept_hits(log_lines(spark, tables_dir))
+def parsed_table_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored row parsed, copies included: ``log_file, line_no, line, client, ts, uri, reject_reason``."""
+    return parse_lines(read_table(spark, tables_dir, ACCESS_LOG).select("log_file", "line_no", "line"))
+
+
+def log_hits(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ("client", "ts", "uri")) -> DataFrame:
+    """Kept lines of the stored log, each position once: ``log_file, line_no`` and ``columns``.
+
+    Rows are parsed where they are read and projected to the columns the
+    caller needs before ``distinct`` drops the copies of redelivered files, so
+    the shuffle carries those columns only, not the raw line.  Copies are
+    identical in every column, so this keeps exactly one row per position.
+    """
+    parsed = parsed_table_lines(spark, tables_dir)
+    kept = parsed.where(F.col("reject_reason").isNull())
+    return kept.select("log_file", "line_no", *columns).distinct()
+
+
+def log_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``log_file, line_no, reject_reason`` (null when kept), each position once."""
+    return parsed_table_lines(spark, tables_dir).select("log_file", "line_no", "reject_reason").distinct()
+
+
+def log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected positions with their line and reason; only rejected rows are shuffled."""
+    parsed = parsed_table_lines(spark, tables_dir)
+    return (parsed.where(F.col("reject_reason").isNotNull())
+                  .select("log_file", "line_no", "line", "reject_reason").distinct())
