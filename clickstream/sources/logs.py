@@ -63,7 +63,7 @@ def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     The shuffle is keyed on whole rows, unique apart from those copies, so it
     cannot skew.
     """
-    return read_table(spark, tables_dir, ACCESS_LOG).select("log_file", "line_no", "line").distinct()
+    return spread_positions(read_table(spark, tables_dir, ACCESS_LOG).select("log_file", "line_no", "line")).distinct()
 
 
 def scanned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,9 +89,24 @@ def rejected_lines(lines: DataFrame, line: str = "line") -> DataFrame:
                   .select("log_file", "line_no", F.col(line).alias("line"), "reject_reason"))
 
 
+def spread_positions(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by position when the scan is too narrow for the cluster.
+
+    A small table is one file and one task; parsing is CPU work, so the rows are
+    spread over the default parallelism first.  The partitioning is by
+    ``(log_file, line_no)``, so a later per-position ``distinct`` needs no second
+    shuffle.  Scans that are already wide enough are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, "log_file", "line_no")
+    return df
+
+
 def parsed_table_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored row parsed, copies included: ``log_file, line_no, line, client, ts, uri, reject_reason``."""
-    return parse_lines(read_table(spark, tables_dir, ACCESS_LOG).select("log_file", "line_no", "line"))
+    raw = read_table(spark, tables_dir, ACCESS_LOG).select("log_file", "line_no", "line")
+    return parse_lines(spread_positions(raw))
 
 
 def log_hits(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ("client", "ts", "uri")) -> DataFrame:
