@@ -263,7 +263,7 @@ def summary_report_sink(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Write the UniqueUrl and AvgDuration reports and return them as read back."""
     out = out_dir or scratch_path(spark, "reports")
     lines = T.report_lines(T.summary_figures(_app_facts(spark, tables_dir)))
-    write_text_reports(lines, out)
+    write_text_reports(lines, out, ["UniqueUrl", "AvgDuration"])
     rows = [(name, line) for name in ("UniqueUrl", "AvgDuration") for line in read_text_report(spark, out, name)]
     return spark.createDataFrame(rows, "report string, line string")
 

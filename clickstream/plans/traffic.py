@@ -89,7 +89,7 @@ def traffic_report(hits: DataFrame, window_s: int = 900, out_dir: str | None = N
         row = summary.first()
         result = spark.createDataFrame([row], summary.schema)
         if out_dir is not None:
-            write_text_reports(report_lines(result), out_dir)
+            write_text_reports(report_lines(result), out_dir, [UNIQUE_URL_REPORT, AVG_DURATION_REPORT])
     finally:
         facts.unpersist()
     return result.select(*SUMMARY_COLUMNS)

@@ -28,13 +28,15 @@ def parquet_sink(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_text_reports(reports: DataFrame, out_dir: str) -> None:
+def write_text_reports(reports: DataFrame, out_dir: str, names: list[str] | None = None) -> None:
     """Write each ``(report, line)`` row as ``out_dir/<report>``, a text output of that one line.
 
     The report rows are a handful of lines, so they are written by one task
-    each; a rerun replaces every report.
+    each; a rerun replaces every report.  Pass ``names`` when the report names
+    are known, to skip the job that lists them.
     """
-    names = [r["report"] for r in reports.select("report").distinct().collect()]
+    if names is None:
+        names = [r["report"] for r in reports.select("report").distinct().collect()]
     for name in names:
         (reports.where(F.col("report") == name).select("line").coalesce(1)
                 .write.mode("overwrite").text(f"{out_dir.rstrip('/')}/{name}"))
