@@ -12,7 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstream.operators.carry import DEFAULT_CHUNK_US, carry_max
+from clickstream.operators.carry import Chunking, carry_max, hot_keys
+from clickstream.operators.sessions import DEFAULT_HOT_ROWS, US
 from clickstream.operators.metrics import ratio
 
 #: Damping factor of the PageRank random surfer.
@@ -50,7 +51,8 @@ def entry_bounce_rate(ends: DataFrame) -> DataFrame:
     return agg.select("uri", "sessions", "bounces", ratio(F.col("bounces"), F.col("sessions")).alias("bounce_rate"))
 
 
-def transitions(sessioned: DataFrame, chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
+def transitions(sessioned: DataFrame, chunk_s: int = 3600, fine_chunk_s: int = 60,
+                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Moves between neighbouring hits of a session: ``from_uri, to_uri, transitions``.
 
     Hits are ordered by time and then URL.  Identical ``(time, uri)`` hits are
@@ -65,8 +67,9 @@ def transitions(sessioned: DataFrame, chunk_us: int = DEFAULT_CHUNK_US) -> DataF
     repeats = keyed.where(F.col("n") > 1).select(F.col("uri").alias("from_uri"), F.col("uri").alias("to_uri"),
                                                  (F.col("n") - 1).alias("w"))
     narrow = keyed.select("client", "t", "uri", "ss")
+    chunking = Chunking(chunk_s * US, fine_chunk_s * US, hot_keys(narrow, "client", hot_rows))
     nxt = carry_max(narrow, ["client"], "t", [F.col("t").desc(), F.col("uri").desc()],
-                    F.struct("t", "uri", "ss"), "_next", strict=True, chunk_us=chunk_us,
+                    F.struct("t", "uri", "ss"), "_next", strict=True, chunk_us=chunking,
                     descending=True, how="min")
     moves = (nxt.where(F.col("_next").isNotNull() & (F.col("_next")["ss"] == F.col("ss")))
                 .select(F.col("uri").alias("from_uri"), F.col("_next")["uri"].alias("to_uri"), F.lit(1).cast("bigint").alias("w")))

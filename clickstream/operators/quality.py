@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from clickstream.functions.logline import KEPT, REJECT_REASONS
+from clickstream.operators.load import HOUR_US, utc_floor
 
 OUTCOMES = (KEPT,) + REJECT_REASONS
 LATE_DELIVERY_S = 3600
@@ -109,7 +110,7 @@ def dedup_by_first_arrival(page_hits: DataFrame) -> DataFrame:
 
 
 def lateness_profile(page_hits: DataFrame, late_s: int = LATE_HIT_S) -> DataFrame:
-    from clickstream.operators.load import HOUR_US, utc_floor
+    """Per UTC hour of ``ts``: hits, hits arriving over ``late_s`` late, and the largest lateness."""
     rows = page_hits.where(F.col("ts").isNotNull())
     lateness_us = F.unix_micros("received_at") - F.unix_micros("ts")
     return rows.groupBy(utc_floor(F.col("ts"), HOUR_US).alias("hour")).agg(

@@ -21,14 +21,16 @@ How anchored sessions are computed, without putting a client in one task:
 3. Islands that are small (at most ``max_fold_rows`` times and a span of at
    most ``max_fold_sessions`` windows) are collected into one sorted array
    each and folded with ``aggregate``, recording a start whenever a time
-   exceeds the last start plus W.
+   exceeds the last start plus W; each time then takes the latest start
+   before it, in a window over its island.
 4. Larger islands -- a crawler that never pauses -- go through exact pointer
    doubling: ``next(t)`` is the first time after ``t + W`` (a backwards
    chunked carry), and the chain of starts from the island's first time is
    expanded by repeated squaring of ``next``, ``ceil(log2(sessions))`` rounds
-   of joins on the unique key ``(client, t)``, each round checkpointed.
-5. Every hit gets the latest start at or before its time (a forward chunked
-   carry over the hits with the starts mixed in).
+   of joins on the unique key ``(client, t)``, each round checkpointed.  Each
+   time then takes the latest start before it with a forward chunked carry.
+5. The per-time session starts are joined back onto the hits on
+   ``(client, t)``.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstream.operators.carry import DEFAULT_CHUNK_US, carry_max
+from clickstream.operators.carry import DEFAULT_CHUNK_US, Chunking, carry_max, hot_keys
 from clickstream.runtime import ensure_checkpoint_dir
 
 US = 1_000_000
@@ -51,6 +53,18 @@ DEFAULT_MAX_FOLD_ROWS = 200_000
 DEFAULT_MAX_FOLD_SESSIONS = 2_048
 #: Largest number of big islands whose keys are broadcast to route rows.
 BROADCAST_ISLAND_KEYS = 500_000
+#: Clients with more distinct times than this get one-minute chunks.
+DEFAULT_HOT_ROWS = 2_000_000
+
+
+def chunking_for(times: DataFrame, chunk_s: int = 3600, fine_chunk_s: int = 60,
+                 hot_rows: int = DEFAULT_HOT_ROWS) -> Chunking:
+    """Chunk lengths for a timeline: fine chunks for clients with more than ``hot_rows`` times.
+
+    One small aggregate finds those clients; there are at most
+    ``rows / hot_rows`` of them.
+    """
+    return Chunking(chunk_s * US, fine_chunk_s * US, hot_keys(times, "client", hot_rows))
 
 
 def window_micros(window_s: int) -> int:
@@ -71,7 +85,7 @@ def distinct_times(hits: DataFrame, client: str = "client", ts: str = "ts") -> D
     return hits.select(F.col(client).alias("client"), F.unix_micros(F.col(ts)).alias("t")).distinct()
 
 
-def gap_islands(times: DataFrame, gap_us: int, chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
+def gap_islands(times: DataFrame, gap_us: int, chunk_us: int | Chunking = DEFAULT_CHUNK_US) -> DataFrame:
     """Label distinct times with the start of their island.
 
     Input ``client, t`` (distinct).  Output ``client, t, island_start``: an
@@ -90,7 +104,7 @@ def gap_islands(times: DataFrame, gap_us: int, chunk_us: int = DEFAULT_CHUNK_US)
     return labelled.select("client", "t", "island_start")
 
 
-def assign_starts(rows: DataFrame, starts: DataFrame, chunk_us: int = DEFAULT_CHUNK_US,
+def assign_starts(rows: DataFrame, starts: DataFrame, chunk_us: int | Chunking = DEFAULT_CHUNK_US,
                   out: str = "session_start") -> DataFrame:
     """Give every ``(client, t)`` row the latest start at or before ``t``.
 
@@ -132,7 +146,7 @@ def _fold_sessions(islands: DataFrame, window_us: int) -> DataFrame:
     return labelled.where(~F.col("mark")).select("client", "t", "session_start")
 
 
-def _next_times(rows: DataFrame, window_us: int, chunk_us: int) -> DataFrame:
+def _next_times(rows: DataFrame, window_us: int, chunk_us: int | Chunking) -> DataFrame:
     """For each ``(client, t, last_t)``, the first time after ``t + W`` up to ``last_t``."""
     hits = rows.select("client", "t", F.lit(False).alias("_probe"), F.lit(None).cast("bigint").alias("_origin"),
                        F.lit(None).cast("bigint").alias("_last"))
@@ -152,7 +166,7 @@ def _next_times(rows: DataFrame, window_us: int, chunk_us: int) -> DataFrame:
 
 
 def _doubling_starts(big_rows: DataFrame, roots: DataFrame, window_us: int, rounds: int,
-                     chunk_us: int) -> DataFrame:
+                     chunk_us: int | Chunking) -> DataFrame:
     """Session starts of big islands by pointer doubling from each island's first time."""
     spark = big_rows.sparkSession
     ensure_checkpoint_dir(spark)
@@ -167,7 +181,7 @@ def _doubling_starts(big_rows: DataFrame, roots: DataFrame, window_us: int, roun
     return reached.select("client", F.col("t").alias("start"))
 
 
-def anchored_session_times(times: DataFrame, window_us: int, *, chunk_us: int = DEFAULT_CHUNK_US,
+def anchored_session_times(times: DataFrame, window_us: int, *, chunk_us: int | Chunking = DEFAULT_CHUNK_US,
                            max_fold_rows: int = DEFAULT_MAX_FOLD_ROWS,
                            max_fold_sessions: int = DEFAULT_MAX_FOLD_SESSIONS) -> DataFrame:
     """``client, t, session_start`` (microseconds) for distinct times ``client, t``.
@@ -199,7 +213,8 @@ def anchored_session_times(times: DataFrame, window_us: int, *, chunk_us: int =
 
 def anchored_sessions(hits: DataFrame, window_s: int = 900, *, chunk_s: int = 3600,
                       max_fold_rows: int = DEFAULT_MAX_FOLD_ROWS,
-                      max_fold_sessions: int = DEFAULT_MAX_FOLD_SESSIONS) -> DataFrame:
+                      max_fold_sessions: int = DEFAULT_MAX_FOLD_SESSIONS,
+                      fine_chunk_s: int = 60, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Label every hit with its anchored ``session_start`` (a timestamp).
 
     ``hits`` must have ``client`` and ``ts``; all its columns are kept.  Rows
@@ -207,7 +222,9 @@ def anchored_sessions(hits: DataFrame, window_s: int = 900, *, chunk_s: int = 36
     Results do not depend on row order, partitioning or the tuning knobs.
     """
     window_us = window_micros(window_s)
-    labelled = anchored_session_times(distinct_times(hits), window_us, chunk_us=chunk_s * US,
+    times = distinct_times(hits)
+    chunking = chunking_for(times, chunk_s, fine_chunk_s, hot_rows)
+    labelled = anchored_session_times(times, window_us, chunk_us=chunking,
                                       max_fold_rows=max_fold_rows, max_fold_sessions=max_fold_sessions)
     return _attach(hits, labelled)
 
@@ -218,8 +235,10 @@ def _attach(hits: DataFrame, labelled: DataFrame) -> DataFrame:
     return joined.select(*hits.columns, F.timestamp_micros("session_start").alias("session_start"))
 
 
-def gap_sessions(hits: DataFrame, gap_s: int = 900, *, chunk_s: int = 3600) -> DataFrame:
+def gap_sessions(hits: DataFrame, gap_s: int = 900, *, chunk_s: int = 3600, fine_chunk_s: int = 60,
+                 hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Label every hit with its inactivity-gap ``session_start`` (a timestamp)."""
     gap_us = window_micros(gap_s)
-    islands = gap_islands(distinct_times(hits), gap_us, chunk_s * US)
+    times = distinct_times(hits)
+    islands = gap_islands(times, gap_us, chunking_for(times, chunk_s, fine_chunk_s, hot_rows))
     return _attach(hits, islands.withColumnRenamed("island_start", "session_start"))

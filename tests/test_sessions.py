@@ -31,7 +31,8 @@ def facts_of(spark, rows, window=900, **kw):
     return M.session_facts(anchored_sessions(hits_df(spark, rows), window, **kw))
 
 
-@pytest.mark.parametrize("kw", [{}, {"max_fold_rows": 1}, {"max_fold_sessions": 0, "chunk_s": 200}])
+@pytest.mark.parametrize("kw", [{}, {"max_fold_rows": 1}, {"max_fold_sessions": 0, "chunk_s": 200},
+                                {"hot_rows": 1, "fine_chunk_s": 7}])
 def test_hand_worked_sessions(spark, kw):
     got = {(r["client"], int((r["session_start"] - EPOCH.replace(tzinfo=None)).total_seconds())):
            (r["hit_count"], r["duration_us"], r["once_only_urls"])
@@ -93,7 +94,7 @@ def test_matches_brute_force_on_random_hits(spark, seed):
     rows += [("hot", t, "/h") for t in range(0, 20000, 7)]
     for window in (0, 2, 5, 12, 73, 101, 999):
         expected = brute_force(rows, window)
-        for kw in ({}, {"max_fold_rows": 50, "chunk_s": 500}):
+        for kw in ({}, {"max_fold_rows": 50, "chunk_s": 500}, {"hot_rows": 100, "fine_chunk_s": 40}):
             got = {(r["client"], int((r["session_start"] - EPOCH.replace(tzinfo=None)).total_seconds())): r["hit_count"]
                    for r in facts_of(spark, rows, window, **kw).collect()}
             assert got == expected, (window, kw)
