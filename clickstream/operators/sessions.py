@@ -62,9 +62,10 @@ def chunking_for(times: DataFrame, chunk_s: int = 3600, fine_chunk_s: int = 60,
     """Chunk lengths for a timeline: fine chunks for clients with more than ``hot_rows`` times.
 
     One small aggregate finds those clients; there are at most
-    ``rows / hot_rows`` of them.
+    ``rows / hot_rows`` of them.  ``hot_rows=None`` skips the search.
     """
-    return Chunking(chunk_s * US, fine_chunk_s * US, hot_keys(times, "client", hot_rows))
+    hot = [] if hot_rows is None else hot_keys(times, "client", hot_rows)
+    return Chunking(chunk_s * US, fine_chunk_s * US, hot)
 
 
 def window_micros(window_s: int) -> int:
@@ -222,10 +223,15 @@ def anchored_sessions(hits: DataFrame, window_s: int = 900, *, chunk_s: int = 36
     Results do not depend on row order, partitioning or the tuning knobs.
     """
     window_us = window_micros(window_s)
-    times = distinct_times(hits)
-    chunking = chunking_for(times, chunk_s, fine_chunk_s, hot_rows)
-    labelled = anchored_session_times(times, window_us, chunk_us=chunking,
-                                      max_fold_rows=max_fold_rows, max_fold_sessions=max_fold_sessions)
+    # The distinct times feed two small jobs (hot clients, island sizes); they
+    # are cached for those and released once the islands are cached.
+    times = distinct_times(hits).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        chunking = chunking_for(times, chunk_s, fine_chunk_s, hot_rows)
+        labelled = anchored_session_times(times, window_us, chunk_us=chunking,
+                                          max_fold_rows=max_fold_rows, max_fold_sessions=max_fold_sessions)
+    finally:
+        times.unpersist()
     return _attach(hits, labelled)
 
 
