@@ -65,3 +65,20 @@ def test_rules(spark, zone):
         assert rows[18]["uri"] == "-"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("sep", [" ", "\t"])
+def test_fields_are_found_by_position(spark, sep):
+    cases = []
+    for ts_slot in (0, 1, 5, 6, 7):
+        for client_slot in (2, 3, 4, 9, 10):
+            toks = list(BASE[:15])
+            toks[3] = "-"  # a failed backend, so no other token looks like ip:port
+            toks[0], toks[ts_slot] = toks[ts_slot], toks[0]
+            if client_slot != 2:
+                toks[2], toks[client_slot] = toks[client_slot], toks[2]
+            cases.append((ts_slot == 0 and client_slot == 2, sep.join(toks)))
+    df = spark.createDataFrame([(f"f{i}", i, text) for i, (_, text) in enumerate(cases)],
+                               "log_file string, line_no int, line string")
+    got = {r["line_no"]: r["reject_reason"] is None for r in ingest(df).collect()}
+    assert [got[i] for i in range(len(cases))] == [ok for ok, _ in cases]

@@ -116,3 +116,11 @@ def test_gap_sessions_join_chained_hits(spark):
     rows = [("A", 0, "/a"), ("A", 600, "/a"), ("A", 1200, "/b"), ("A", 1800, "/c"), ("A", 2701, "/d")]
     facts = M.session_facts(gap_sessions(hits_df(spark, rows), 900)).orderBy("session_start").collect()
     assert [r["hit_count"] for r in facts] == [4, 1]
+
+
+def test_spaced_hits_are_isolated_sessions(spark):
+    rnd = random.Random(11)
+    times = sorted({101 * rnd.randint(1, 10_000) for _ in range(80)})
+    facts = facts_of(spark, [("solo", t, "/x") for t in times], 100).collect()
+    assert len(facts) == len(times)
+    assert all(r["hit_count"] == 1 for r in facts)
