@@ -18,8 +18,9 @@ from clickstream.operators.metrics import ratio
 
 #: Damping factor of the PageRank random surfer.
 DAMPING = 0.85
-#: Largest node count for which the rank vector is broadcast each iteration.
-BROADCAST_NODES = 2_000_000
+#: Largest node count for which the rank vector is broadcast each iteration
+#: (about 100 bytes a node, so at most a few tens of megabytes).
+BROADCAST_NODES = 250_000
 
 
 def session_ends(sessioned: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from clickstream.runtime import ensure_checkpoint_dir
 
 ANCHORED = "anchored"
 GAP = "gap"
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 64
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
