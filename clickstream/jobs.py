@@ -48,6 +48,11 @@ def _app_facts(spark: SparkSession, tables_dir: str, window_s: int = WINDOW_S) -
     return M.session_facts(_app_sessions(spark, tables_dir, window_s))
 
 
+def _app_sizes(spark: SparkSession, tables_dir: str, window_s: int = WINDOW_S) -> DataFrame:
+    """Sessions with hit count, end and duration only (no URL-level aggregation)."""
+    return M.session_sizes(_app_sessions(spark, tables_dir, window_s))
+
+
 def _log_hits(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ("client", "ts", "uri")) -> DataFrame:
     return logs.log_hits(spark, tables_dir, columns)
 
@@ -93,11 +98,11 @@ def sessionize(spark: SparkSession, tables_dir: str, window_s: int = WINDOW_S) -
 
 
 def session_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.hit_counts(_app_facts(spark, tables_dir))
+    return M.hit_counts(_app_sizes(spark, tables_dir))
 
 
 def session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.durations(_app_facts(spark, tables_dir))
+    return M.durations(_app_sizes(spark, tables_dir))
 
 
 def session_unique_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,31 +122,31 @@ def distinct_url_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def avg_session_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.avg_session_time(_app_facts(spark, tables_dir))
+    return M.avg_session_time(_app_sizes(spark, tables_dir))
 
 
 def mean_session_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.mean_session_duration(_app_facts(spark, tables_dir))
+    return M.mean_session_duration(_app_sizes(spark, tables_dir))
 
 
 def client_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.client_engagement(_app_facts(spark, tables_dir))
+    return M.client_engagement(_app_sizes(spark, tables_dir))
 
 
 def engaged_clients_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.engaged_clients_ranked(M.client_engagement(_app_facts(spark, tables_dir)))
+    return M.engaged_clients_ranked(M.client_engagement(_app_sizes(spark, tables_dir)))
 
 
 def top_n(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    return M.top_engaged(M.client_engagement(_app_facts(spark, tables_dir)), n)
+    return M.top_engaged(M.client_engagement(_app_sizes(spark, tables_dir)), n)
 
 
 def longest_session_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.longest_session_per_client(_app_facts(spark, tables_dir))
+    return M.longest_session_per_client(_app_sizes(spark, tables_dir))
 
 
 def longest_sessions_ranked(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    return M.longest_sessions_ranked(M.longest_session_per_client(_app_facts(spark, tables_dir)), n)
+    return M.longest_sessions_ranked(M.longest_session_per_client(_app_sizes(spark, tables_dir)), n)
 
 
 def client_session_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,23 +174,23 @@ def session_table(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def session_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.session_size_histogram(_app_facts(spark, tables_dir))
+    return L.session_size_histogram(_app_sizes(spark, tables_dir))
 
 
 def session_duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.session_duration_histogram(M.durations(_app_facts(spark, tables_dir)))
+    return L.session_duration_histogram(M.durations(_app_sizes(spark, tables_dir)))
 
 
 def concurrent_sessions_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.concurrent_sessions(_app_facts(spark, tables_dir))
+    return L.concurrent_sessions(_app_sizes(spark, tables_dir))
 
 
 def hourly_session_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.hourly_session_starts(_app_facts(spark, tables_dir))
+    return L.hourly_session_starts(_app_sizes(spark, tables_dir))
 
 
 def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approx_duration_quantiles(M.durations(_app_facts(spark, tables_dir)))
+    return A.approx_duration_quantiles(M.durations(_app_sizes(spark, tables_dir)))
 
 
 # -- clickstream graph --------------------------------------------------------
@@ -255,7 +260,7 @@ def gap_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parquet_sink_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the per-session hit counts to a folder and return them as read back."""
     out = out_dir or scratch_path(spark, "sink")
-    return parquet_sink(M.hit_counts(_app_facts(spark, tables_dir)), out)
+    return parquet_sink(M.hit_counts(_app_sizes(spark, tables_dir)), out)
 
 
 def summary_report_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -427,7 +432,7 @@ def load_forecast_next_minute(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def session_duration_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client, the predicted duration (s) of their next anchored session."""
-    facts = _app_facts(spark, tables_dir).withColumn("duration_s", F.col("duration_us") / 1e6)
+    facts = _app_sizes(spark, tables_dir).withColumn("duration_s", F.col("duration_us") / 1e6)
     pred = FC.predict_next_session(facts, "duration_s")
     return pred.select("client", "sessions", "last_session_start", F.col("predicted").alias("predicted_duration_s"))
 

@@ -45,6 +45,17 @@ def session_facts(sessioned: DataFrame) -> DataFrame:
                         "once_only_urls", "distinct_urls")
 
 
+def session_sizes(sessioned: DataFrame) -> DataFrame:
+    """One row per session with ``session_end, hit_count, duration_us`` only.
+
+    For figures that need no URL counts: one aggregation instead of two.
+    """
+    sizes = sessioned.groupBy("client", "session_start").agg(
+        F.max("ts").alias("session_end"), F.count(F.lit(1)).cast("bigint").alias("hit_count"))
+    return sizes.select("client", "session_start", "session_end", "hit_count",
+                        (F.unix_micros("session_end") - F.unix_micros("session_start")).alias("duration_us"))
+
+
 def hit_counts(facts: DataFrame) -> DataFrame:
     return facts.select("client", "session_start", "hit_count")
 
