@@ -13,10 +13,11 @@ Merging a batch:
    the bucket count);
 2. rewrites the touched hit buckets as their old rows, minus any rows of the
    same batch id, plus the batch -- so merging a batch again changes nothing;
-3. re-sessionizes only the touched clients from their full hit history (a
-   late hit can move a session start or regroup later sessions), and rewrites
-   the touched session buckets as the untouched clients' sessions plus the
-   recomputed ones.
+3. re-sessionizes each touched client from a cut: its latest stored session
+   start at or before its earliest new hit.  Sessions before the cut cannot
+   change (sessions are a forward scan of the client's times); those from
+   the cut on are replaced, so a late hit can still move later starts or
+   regroup later sessions.
 
 Writes go through a reliable checkpoint first, because a bucket is read and
 replaced in the same step, and use dynamic partition overwrite, so untouched
@@ -77,6 +78,21 @@ class SessionStore:
             return facts.select("client", "session_start", "session_end", "hit_count", "once_only_urls")
         return facts
 
+    def _cuts(self, stored: DataFrame, first_new: DataFrame) -> DataFrame:
+        """Per touched client, the time from which its sessions are recomputed.
+
+        A new hit cannot move a session that starts before the session it
+        falls into: the sessions are a forward scan of the client's times.  So
+        the cut is the client's latest stored session start at or before its
+        earliest new hit, or that hit itself when no session starts before it.
+        For gap sessions that stored session is the one a new hit could extend
+        or bridge to the next, so the same cut holds.
+        """
+        joined = first_new.join(stored.select("client", "session_start"), "client", "left")
+        earlier = F.when(F.col("session_start") <= F.col("_first"), F.col("session_start"))
+        per_client = joined.groupBy("client").agg(F.min("_first").alias("_first"), F.max(earlier).alias("_start"))
+        return per_client.select("client", F.coalesce("_start", "_first").alias("_cut"))
+
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         """Merge hits ``client, ts, uri`` (nulls already removed) as batch ``batch_id``."""
         spark = self.spark
@@ -94,14 +110,18 @@ class SessionStore:
         else:
             hits = new
         hits = hits.checkpoint()
-        client_hits = hits.join(clients, "client", "left_semi")
-        fresh = self._sessionize(client_hits.select("client", "ts", "uri")).withColumn("bucket", self._bucket())
+        first_new = new.groupBy("client").agg(F.min("ts").alias("_first"))
         if _exists(spark, self.sessions_path):
-            kept = (spark.read.parquet(self.sessions_path).where(F.col("bucket").isin(touched))
-                         .join(clients, "client", "left_anti"))
-            sessions = kept.unionByName(fresh)
+            stored = spark.read.parquet(self.sessions_path).where(F.col("bucket").isin(touched))
+            cut = self._cuts(stored, first_new)
+            client_hits = hits.join(cut, "client").where(F.col("ts") >= F.col("_cut"))
+            fresh = self._sessionize(client_hits.select("client", "ts", "uri")).withColumn("bucket", self._bucket())
+            replaced = stored.join(cut, "client", "left").where(
+                F.col("_cut").isNull() | (F.col("session_start") < F.col("_cut"))).drop("_cut")
+            sessions = replaced.unionByName(fresh)
         else:
-            sessions = fresh
+            client_hits = hits.join(clients, "client", "left_semi")
+            sessions = self._sessionize(client_hits.select("client", "ts", "uri")).withColumn("bucket", self._bucket())
         sessions = sessions.checkpoint()
         (hits.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(self.hits_path))

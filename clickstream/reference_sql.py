@@ -284,6 +284,15 @@ SELECT date_trunc('hour', ts) AS hour, CAST(TRY_CAST(lb AS INTEGER) // 100 AS VA
        count(*)::BIGINT AS requests, count(*) FILTER (WHERE TRY_CAST(backend AS INTEGER) IS NULL)::BIGINT AS no_backend_response
 FROM k GROUP BY ALL"""
 
+STREAMING_SESSIONS_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+SELECT client, session_start, session_end, hit_count, duration_us, once_only_urls FROM facts"""
+
+INCREMENTAL_LOG_INGEST_SQL = "WITH" + _PARSED_LINES + """
+, first_delivery AS (
+  SELECT log_file, arg_min(delivery_id, (delivered_at, delivery_id)) AS delivery_id FROM lb_log_files GROUP BY log_file
+)
+SELECT k.log_file, k.line_no, k.client, k.ts, k.uri, f.delivery_id FROM kept k JOIN first_delivery f USING (log_file)"""
+
 #: Query name -> reference SQL.
 BY_QUERY = {
     "log_ingest": LOG_INGEST_SQL,
@@ -328,4 +337,10 @@ BY_QUERY = {
     "client_spelling_variants": CLIENT_SPELLING_VARIANTS_SQL,
     "source_reconciliation_hourly": SOURCE_RECONCILIATION_HOURLY_SQL,
     "status_code_counts": STATUS_CODE_COUNTS_SQL,
+    "session_table_upsert": SESSION_TABLE_SQL,
+    "streaming_sessionize": STREAMING_SESSIONS_SQL,
+    "streaming_gap_sessions": GAP_SESSIONIZE_SQL,
+    "streaming_log_ingest": LOG_INGEST_SQL,
+    "streaming_requests_per_minute": REQUESTS_PER_MINUTE_SQL,
+    "incremental_log_ingest": INCREMENTAL_LOG_INGEST_SQL,
 }
