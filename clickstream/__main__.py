@@ -1,6 +1,6 @@
 """Command line: the traffic report from delivered log files.
 
-    spark-submit -m clickstream report --out OUT [--window SECONDS] PATH [PATH ...]
+    spark-submit --py-files clickstream.zip clickstream/__main__.py report --out OUT [--window SECONDS] PATH ...
     python -m clickstream report --out OUT [--window SECONDS] PATH [PATH ...]
 
 PATHs are log files or folders, plain or gzipped.  Writes ``SessionizedCounts``
