@@ -293,6 +293,73 @@ INCREMENTAL_LOG_INGEST_SQL = "WITH" + _PARSED_LINES + """
 )
 SELECT k.log_file, k.line_no, k.client, k.ts, k.uri, f.delivery_id FROM kept k JOIN first_delivery f USING (log_file)"""
 
+CONCURRENT_SESSIONS_PER_MINUTE_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+, minutes AS (
+  SELECT unnest(generate_series(date_trunc('minute', session_start), date_trunc('minute', session_end),
+                                INTERVAL 1 MINUTE)) AS minute
+  FROM facts
+)
+SELECT minute, count(*)::BIGINT AS active_sessions FROM minutes GROUP BY minute"""
+
+ENTRY_PAGE_BOUNCE_RATE_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+, entry AS (SELECT client, s, arg_min(uri, (t, uri)) AS uri, count(*) AS n FROM sessioned GROUP BY client, s)
+SELECT uri, count(*)::BIGINT AS sessions, count(*) FILTER (WHERE n = 1)::BIGINT AS bounces,
+       count(*) FILTER (WHERE n = 1) / count(*)::DOUBLE AS bounce_rate
+FROM entry GROUP BY uri"""
+
+CLIENT_SESSION_PROFILE_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+SELECT client, sum(hit_count)::BIGINT AS hits, count(*)::BIGINT AS sessions,
+       count(*) FILTER (WHERE hit_count >= 2)::BIGINT AS multi_hit_sessions,
+       sum(once_only_urls)::BIGINT AS once_only_urls, min(session_start) AS first_ts, max(session_end) AS last_ts,
+       max(duration_us) FILTER (WHERE hit_count >= 2)::BIGINT AS max_duration_us,
+       sum(duration_us) FILTER (WHERE hit_count >= 2)
+         / nullif(count(*) FILTER (WHERE hit_count >= 2), 0)::DOUBLE / 1e6 AS avg_duration_s
+FROM facts GROUP BY client"""
+
+LONGEST_SESSIONS_RANKED_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+, per AS (SELECT client, max(duration_us) AS m FROM facts WHERE hit_count >= 2 GROUP BY client)
+SELECT CAST(row_number() OVER (ORDER BY m DESC, client) AS INTEGER) AS rank, client, m / 1e6 AS max_duration_s
+FROM per ORDER BY rank LIMIT 20"""
+
+PEAK_LOAD_MINUTES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, minute) AS INTEGER) AS rank, minute, requests
+FROM (""" + REQUESTS_PER_MINUTE_SQL + """) ORDER BY rank LIMIT 10"""
+
+GAP_TRAFFIC_REPORT_SQL = """
+WITH g AS (""" + GAP_SESSIONIZE_SQL + """)
+SELECT count(*)::BIGINT AS sessions, coalesce(sum(once_only_urls), 0)::BIGINT AS once_only_urls,
+       sum(once_only_urls) / nullif(count(*), 0)::DOUBLE AS avg_unique_per_session,
+       count(*) FILTER (WHERE hit_count >= 2)::BIGINT AS multi_hit_sessions,
+       sum(epoch_us(session_end) - epoch_us(session_start)) FILTER (WHERE hit_count >= 2)
+         / nullif(sum(hit_count) FILTER (WHERE hit_count >= 2), 0)::DOUBLE / 1e6 AS seconds_per_hit,
+       sum(epoch_us(session_end) - epoch_us(session_start)) FILTER (WHERE hit_count >= 2)
+         / nullif(count(*) FILTER (WHERE hit_count >= 2), 0)::DOUBLE / 1e6 AS mean_duration_s
+FROM g"""
+
+DEDUPLICATED_TRAFFIC_FIGURES_SQL = """
+WITH RECURSIVE firsts AS (
+  SELECT DISTINCT ON (hit_id) client, ts, uri FROM page_hits ORDER BY hit_id, received_at
+), hits AS (
+  SELECT client, ts, uri, epoch_us(ts) AS t FROM firsts WHERE client IS NOT NULL AND ts IS NOT NULL AND uri IS NOT NULL
+), starts(client, s) AS (
+  SELECT client, min(t) FROM hits GROUP BY client
+  UNION ALL
+  SELECT a.client, min(h.t) FROM starts a JOIN hits h ON h.client = a.client AND h.t > a.s + 900000000
+  GROUP BY a.client
+), per_uri AS (
+  SELECT h.client, a.s, h.uri, count(*) AS n, max(h.t) AS last_t
+  FROM hits h JOIN starts a ON h.client = a.client AND h.t BETWEEN a.s AND a.s + 900000000 GROUP BY ALL
+), facts AS (
+  SELECT client, s, sum(n) AS hit_count, max(last_t) - s AS duration_us, count(*) FILTER (WHERE n = 1) AS once_only
+  FROM per_uri GROUP BY client, s
+)
+SELECT count(*)::BIGINT AS sessions, coalesce(sum(once_only), 0)::BIGINT AS once_only_urls,
+       sum(once_only) / nullif(count(*), 0)::DOUBLE AS avg_unique_per_session,
+       count(*) FILTER (WHERE hit_count >= 2)::BIGINT AS multi_hit_sessions,
+       sum(duration_us) FILTER (WHERE hit_count >= 2)
+         / nullif(sum(hit_count) FILTER (WHERE hit_count >= 2), 0)::DOUBLE / 1e6 AS seconds_per_hit
+FROM facts"""
+
 #: Query name -> reference SQL.
 BY_QUERY = {
     "log_ingest": LOG_INGEST_SQL,
@@ -343,4 +410,10 @@ BY_QUERY = {
     "streaming_log_ingest": LOG_INGEST_SQL,
     "streaming_requests_per_minute": REQUESTS_PER_MINUTE_SQL,
     "incremental_log_ingest": INCREMENTAL_LOG_INGEST_SQL,
+    "concurrent_sessions_per_minute": CONCURRENT_SESSIONS_PER_MINUTE_SQL,
+    "entry_page_bounce_rate": ENTRY_PAGE_BOUNCE_RATE_SQL,
+    "client_session_profile": CLIENT_SESSION_PROFILE_SQL,
+    "longest_sessions_ranked": LONGEST_SESSIONS_RANKED_SQL,
+    "peak_load_minutes": PEAK_LOAD_MINUTES_SQL,
+    "gap_traffic_report": GAP_TRAFFIC_REPORT_SQL,
 }

@@ -23,3 +23,12 @@ def test_job_matches_reference_sql(spark, root, name, folder):
     rows = got.collect()
     assert len(got.columns) == len(expected[0]) if expected else True
     assert_same_rows(rows, expected, f"{name} on {folder}")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_deduplicated_report_figures(spark, root, folder):
+    from clickstream.reference_sql import DEDUPLICATED_TRAFFIC_FIGURES_SQL
+    tables_dir = os.path.join(root, folder)
+    got = jobs.deduplicated_traffic_report(spark, tables_dir).select(
+        "sessions", "once_only_urls", "avg_unique_per_session", "multi_hit_sessions", "seconds_per_hit").collect()
+    assert_same_rows(got, duck(tables_dir).execute(DEDUPLICATED_TRAFFIC_FIGURES_SQL).fetchall(), folder)
