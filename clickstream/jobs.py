@@ -79,15 +79,13 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_ingest_with_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write kept lines to ``out_dir/hits`` and rejected ones to ``out_dir/quarantine``.
 
-    Lines are parsed once into a reliable checkpoint, then split; the
-    quarantine is returned as read back.
+    Each output parses the table where it is read and keeps one row per
+    position after projecting its own columns, so only rejected rows carry the
+    raw line through a shuffle.  The quarantine is returned as read back.
     """
     out = (out_dir or scratch_path(spark, "ingest")).rstrip("/")
-    parsed = logs.ingest(logs.log_lines(spark, tables_dir)).checkpoint()
-    kept = parsed.where(F.col("reject_reason").isNull()).select("log_file", "line_no", "client", "ts", "uri")
-    rejected = parsed.where(F.col("reject_reason").isNotNull()).select("log_file", "line_no", "line", "reject_reason")
-    write_parquet(kept, f"{out}/hits")
-    write_parquet(rejected, f"{out}/quarantine")
+    write_parquet(logs.log_hits(spark, tables_dir), f"{out}/hits")
+    write_parquet(logs.log_rejects(spark, tables_dir), f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

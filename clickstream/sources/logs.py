@@ -31,6 +31,10 @@ def read_log_files(spark: SparkSession, paths: str | Iterable[str], root: str |
     split they came from and then by read order inside the split, which is the
     file order even when a large plain file is read as several splits.
     ``log_file`` is the file's path, relative to ``root`` when given.
+
+    Numbering takes one window per file, which shuffles lines by file.  Jobs
+    that never use ``line_no`` (the traffic report, for one) have that window
+    pruned by the optimizer, so they read the files with no shuffle.
     """
     if isinstance(paths, str):
         paths = [paths]

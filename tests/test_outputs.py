@@ -67,3 +67,13 @@ def test_report_from_files_rejects_negative_window(spark):
     except ValueError:
         return
     raise AssertionError("negative window accepted")
+
+
+def test_quarantine_split_covers_every_position_once(spark, root):
+    tables = os.path.join(root, "odd")
+    out = tempfile.mkdtemp(prefix="quarantine-")
+    quarantine = jobs.log_ingest_with_quarantine(spark, tables, out_dir=out)
+    hits = spark.read.parquet(f"{out}/hits")
+    positions = spark.read.parquet(os.path.join(tables, "lb_access_log.parquet")).select("log_file", "line_no").distinct()
+    both = hits.select("log_file", "line_no").unionByName(quarantine.select("log_file", "line_no"))
+    assert both.count() == both.distinct().count() == positions.count()
