@@ -167,8 +167,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: ``archive, offset, length, damaged, record_type, record_id, target_uri,
     refers_to, payload_digest, payload_bytes, payload``.  Gaps have ``damaged`` true and nulls
-    from ``record_type`` on.  ``payload_bytes`` is the full payload's length for revisits too;
-    their ``payload`` is empty.
+    from ``record_type`` on.  Length and digest of a response's payload are taken from the payload
+    read.  For a revisit, whose ``payload`` is empty, they are what its header states of the full one.
     """
     names = ["record_type", "record_id", "target_uri", "refers_to", "payload_digest"]
     fields = ["warc-type", "warc-record-id", "warc-target-uri", "warc-refers-to", "warc-payload-digest"]
@@ -179,6 +179,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 rows = []
                 for offset, length, header, block in salvage(data):
                     payload, size = _http_payload(block) if header else (None, None)
+                    if header and header.get("warc-type") == "response":
+                        header["warc-payload-digest"], size = f"sha1:{sha1_base32(payload)}", len(payload)
                     rows.append((archive, offset, length, header is None, *((header or {}).get(f) for f in fields), size, payload))
                 yield pd.DataFrame(rows, columns=["archive", "offset", "length", "damaged", *names, "payload_bytes", "payload"]
                                    ).astype({"payload_bytes": "Int64"})
@@ -197,8 +199,6 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     def page(column: str) -> F.Column:
         return F.regexp_extract(column, "^<urn:page:(-?[0-9]+)>$", 1).cast("long")
 
-    response = F.col("record_type") == "response"
-    return records.select(
-        page("record_id").alias("page_id"), F.when(response, F.length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
-        F.when(response, payload_digest("payload")).otherwise(F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"),
-        "record_type", page("refers_to").alias("refers_to"))
+    return records.select(page("record_id").alias("page_id"), "payload_bytes",
+                          F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type",
+                          page("refers_to").alias("refers_to"))
