@@ -47,7 +47,7 @@ _CLIENT_RE = r"^[^:]*:[^:]+:*$"
 
 def tokens(line: Column) -> Column:
     """Whitespace tokens of a line, ignoring trailing whitespace."""
-    stripped = F.regexp_replace(line, _WS + "+$", "")
+    stripped = F.regexp_replace(line, _WS + r"+\z", "")
     return F.split(stripped, _WS + "+")
 
 

@@ -197,6 +197,16 @@ def session_entry_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.entry_pages(P.session_ends(_app_sessions(spark, tables_dir)))
 
 
+def session_counts_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per session in a fixed, numbered order."""
+    return M.numbered_hit_counts(_app_sizes(spark, tables_dir))
+
+
+def session_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing page, how many sessions go on to the cart and the checkout."""
+    return P.funnel_by_entry(P.session_funnel(_app_sessions(spark, tables_dir)))
+
+
 def session_exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.exit_pages(P.session_ends(_app_sessions(spark, tables_dir)))
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickstream.runtime import ensure_checkpoint_dir
+
 US = 1_000_000
 
 FACT_COLUMNS = ["client", "session_start", "session_end", "hit_count", "duration_us",
@@ -136,16 +138,18 @@ def global_rank(df: DataFrame, order: list[Column], out: str = "rank") -> DataFr
     The sort range-partitions the rows; each row's rank is the number of rows
     in the partitions before its own plus its position inside the partition.
     The per-partition counts are one row per partition, so broadcasting them
-    is bounded by the partition count.
+    is bounded by the partition count.  The sorted rows are checkpointed: a sort
+    samples its range bounds anew each time it runs, and rows and counts must
+    come from the same partitions.
     """
-    sorted_rows = df.orderBy(*order)
-    tagged = sorted_rows.select("*", F.spark_partition_id().alias("_pid"),
-                                F.monotonically_increasing_id().alias("_mid"))
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"),
+                                       F.monotonically_increasing_id().alias("_mid")).checkpoint()
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
     ranked = tagged.join(F.broadcast(offsets), "_pid")
-    return (ranked.withColumn(out, (F.col("_offset") + local + 1).cast("int"))
+    return (ranked.withColumn(out, F.col("_offset") + local + 1)
                   .drop("_pid", "_mid", "_offset"))
 
 
@@ -153,7 +157,20 @@ def engaged_clients_ranked(engagement: DataFrame) -> DataFrame:
     """All engaged clients, longest mean first; ties by client in byte order."""
     order = [exact_mean("total_duration_us", "session_count").desc(), F.col("client").asc()]
     ranked = global_rank(engagement, order)
-    return ranked.select("rank", "client", "session_count", "total_duration_us", "avg_duration_s")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "client", "session_count", "total_duration_us",
+                         "avg_duration_s")
+
+
+def numbered_hit_counts(facts: DataFrame) -> DataFrame:
+    """Hits of every session with ``row_no``, counting from one by client (byte order) and session start."""
+    rows = global_rank(hit_counts(facts), [F.col("client").asc(), F.col("session_start").asc()], "row_no")
+    return rows.select(F.col("row_no").cast("bigint").alias("row_no"), "client", "session_start", "hit_count")
+
+
+def first_hit_counts(facts: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of :func:`numbered_hit_counts`, without sorting the rest."""
+    rows = top_rows(hit_counts(facts), [F.col("client").asc(), F.col("session_start").asc()], n, "row_no")
+    return rows.select(F.col("row_no").cast("bigint").alias("row_no"), "client", "session_start", "hit_count")
 
 
 def top_rows(df: DataFrame, order: list[Column], n: int, out: str = "rank") -> DataFrame:

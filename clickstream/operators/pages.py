@@ -8,7 +8,6 @@ UTF-8 bytes (Spark's binary string order).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +43,27 @@ def exit_pages(ends: DataFrame) -> DataFrame:
     return ends.groupBy(F.col("exit_uri").alias("uri")).agg(F.count(F.lit(1)).alias("sessions"))
 
 
+def session_funnel(sessioned: DataFrame, cart: str = "/shop/cart", checkout: str = "/shop/checkout") -> DataFrame:
+    """Per session: ``client, session_start, entry_uri, reached_cart, reached_checkout``.
+
+    A page counts as reached if any hit's URL equals its path once the query string,
+    the fragment, trailing slashes and ASCII letter case are set aside.
+    """
+    path = F.translate(F.regexp_replace(F.regexp_extract("uri", r"^[^?#]*", 0), r"/+\z", ""),
+                       "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return sessioned.groupBy("client", "session_start").agg(
+        F.min(F.struct(F.unix_micros("ts").alias("t"), F.col("uri").alias("uri")))["uri"].alias("entry_uri"),
+        F.bool_or(path == cart).alias("reached_cart"), F.bool_or(path == checkout).alias("reached_checkout"))
+
+
+def funnel_by_entry(funnel: DataFrame) -> DataFrame:
+    """Per landing page: sessions, and how many reached the cart, the checkout and both."""
+    return funnel.groupBy(F.col("entry_uri").alias("uri")).agg(
+        F.count("*").alias("sessions"), F.count_if("reached_cart").alias("cart_sessions"),
+        F.count_if("reached_checkout").alias("checkout_sessions"),
+        F.count_if(F.col("reached_cart") & F.col("reached_checkout")).alias("both_sessions"))
+
+
 def entry_bounce_rate(ends: DataFrame) -> DataFrame:
     """Per landing page: sessions, single-hit sessions (bounces) and their share."""
     agg = ends.groupBy(F.col("entry_uri").alias("uri")).agg(
@@ -88,11 +108,12 @@ def pagerank(edges: DataFrame, *, damping: float = DAMPING, tol: float = 1e-8,
     Spreading the dangling rank uniformly, like the teleport, only rescales the
     solution: ``pr = x / sum(x)`` where ``x = (1 - d) / N + d * M x`` and ``M``
     has no columns for dangling nodes.  So each iteration is one
-    sparse product: the edge table, partitioned by target and kept in memory,
+    sparse product: the edge table, partitioned by target and checkpointed,
     joins the rank vector (broadcast when the node count, checked first, is
     small enough) and sums per target.  Every ``check_every`` iterations the
     lineage is cut with a checkpoint and the largest relative change is
-    measured; iteration stops below ``tol``.  The error left is at most about
+    measured; iteration stops below ``tol``, and ``ArithmeticError`` is raised if
+    ``max_iter`` iterations do not reach it.  The error left is at most about
     ``tol * d / (1 - d)`` relative.
     """
     out_w = edges.groupBy("from_uri").agg(F.sum("transitions").alias("_out"))
@@ -104,8 +125,8 @@ def pagerank(edges: DataFrame, *, damping: float = DAMPING, tol: float = 1e-8,
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("uri", F.lit(None).cast("double").alias("pagerank"))
-    probs = probs.repartition("dst").persist(StorageLevel.MEMORY_AND_DISK)
-    nodes = nodes.repartition("uri").persist(StorageLevel.MEMORY_AND_DISK)
+    probs = probs.repartition("dst").checkpoint()
+    nodes = nodes.repartition("uri").checkpoint()
     small = n_nodes <= BROADCAST_NODES
     teleport = (1.0 - damping) / n_nodes
     x = nodes.select("uri", F.lit(1.0 / n_nodes).alias("x")).checkpoint()
@@ -123,7 +144,7 @@ def pagerank(edges: DataFrame, *, damping: float = DAMPING, tol: float = 1e-8,
             checked = x
             if change is not None and change < tol:
                 break
-    probs.unpersist()
-    nodes.unpersist()
+    else:
+        raise ArithmeticError(f"ranks still change by {change:g} after {max_iter} iterations; tolerance is {tol:g}")
     total = x.agg(F.sum("x").alias("_sum"))
     return x.crossJoin(F.broadcast(total)).select("uri", (F.col("x") / F.col("_sum")).alias("pagerank"))

@@ -37,7 +37,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -192,7 +191,7 @@ def anchored_session_times(times: DataFrame, window_us: int, *, chunk_us: int |
     can hold) and then both sessionizing paths.
     """
     ensure_checkpoint_dir(times.sparkSession)
-    islands = gap_islands(times, window_us, chunk_us).persist(StorageLevel.MEMORY_AND_DISK)
+    islands = gap_islands(times, window_us, chunk_us).checkpoint()
     stats = islands.groupBy("client", "island_start").agg(F.count(F.lit(1)).alias("n"), F.max("t").alias("last_t"))
     span = F.col("last_t") - F.col("island_start")
     big = stats.where((F.col("n") > max_fold_rows) | (span > F.lit(max_fold_sessions * window_us).cast("bigint")))
@@ -223,15 +222,13 @@ def anchored_sessions(hits: DataFrame, window_s: int = 900, *, chunk_s: int = 36
     Results do not depend on row order, partitioning or the tuning knobs.
     """
     window_us = window_micros(window_s)
-    # The distinct times feed two small jobs (hot clients, island sizes); they
-    # are cached for those and released once the islands are cached.
-    times = distinct_times(hits).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        chunking = chunking_for(times, chunk_s, fine_chunk_s, hot_rows)
-        labelled = anchored_session_times(times, window_us, chunk_us=chunking,
-                                          max_fold_rows=max_fold_rows, max_fold_sessions=max_fold_sessions)
-    finally:
-        times.unpersist()
+    ensure_checkpoint_dir(hits.sparkSession)
+    # Written once, because several jobs read the times.  Nothing is cached: Spark would
+    # reuse a cached plan for the same folder after new files have landed there.
+    times = distinct_times(hits).checkpoint()
+    chunking = chunking_for(times, chunk_s, fine_chunk_s, hot_rows)
+    labelled = anchored_session_times(times, window_us, chunk_us=chunking,
+                                      max_fold_rows=max_fold_rows, max_fold_sessions=max_fold_sessions)
     return _attach(hits, labelled)
 
 

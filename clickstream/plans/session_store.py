@@ -155,5 +155,5 @@ def merge_by_received_at(store: SessionStore, page_hits: DataFrame, hours: int =
     t = F.unix_micros("received_at")
     for lo, hi in received_at_batches(page_hits, hours):
         batch = page_hits.where((t >= lo) & (t < hi))
-        store.merge(hits_from_table(batch), f"received-{lo}")
+        store.merge(hits_from_table(batch), f"received-{lo}-{hi}")
 

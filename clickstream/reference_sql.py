@@ -100,6 +100,20 @@ SELECT client, session_start, session_end, hit_count, duration_us, once_only_url
 SESSION_HIT_COUNTS_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
 SELECT client, session_start, hit_count FROM facts"""
 
+SESSION_COUNTS_LISTING_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+SELECT row_number() OVER (ORDER BY client, session_start) AS row_no, client, session_start, hit_count FROM facts"""
+
+SESSION_CONVERSION_FUNNEL_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+, pages AS (
+  SELECT client, s, t, uri, lower(rtrim(regexp_extract(uri, '^[^?#]*'), '/')) AS path FROM sessioned
+), per_session AS (
+  SELECT client, s, arg_min(uri, (t, uri)) AS uri, bool_or(path = '/shop/cart') AS cart, bool_or(path = '/shop/checkout') AS checkout
+  FROM pages GROUP BY client, s
+)
+SELECT uri, count(*) AS sessions, count(*) FILTER (cart) AS cart_sessions, count(*) FILTER (checkout) AS checkout_sessions,
+       count(*) FILTER (cart AND checkout) AS both_sessions
+FROM per_session GROUP BY uri"""
+
 SESSION_DURATIONS_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
 SELECT client, session_start, hit_count, duration_us FROM facts WHERE hit_count >= 2"""
 
@@ -375,6 +389,8 @@ BY_QUERY = {
     "session_table": SESSION_TABLE_SQL,
     "session_hit_counts": SESSION_HIT_COUNTS_SQL,
     "parquet_sink": SESSION_HIT_COUNTS_SQL,
+    "session_counts_listing": SESSION_COUNTS_LISTING_SQL,
+    "session_conversion_funnel": SESSION_CONVERSION_FUNNEL_SQL,
     "session_durations": SESSION_DURATIONS_SQL,
     "session_unique_urls": SESSION_UNIQUE_URLS_SQL,
     "distinct_urls_per_session": DISTINCT_URLS_PER_SESSION_SQL,

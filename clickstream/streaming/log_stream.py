@@ -17,7 +17,7 @@ files present in a batch are looked up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstream.functions.logline import parse_lines
@@ -37,6 +37,10 @@ def _write_batch(df: DataFrame, path: str) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
+def delivery_batch(delivery_id: Column) -> Column:
+    return F.concat(F.lit("delivery-"), delivery_id.cast("string"))
+
+
 class LineStore:
     """Kept and rejected log lines, written batch by batch."""
 
@@ -66,19 +70,29 @@ class LineStore:
         seen = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return seen.join(files, "log_file", "left_semi")
 
-    def merge(self, lines: DataFrame, batch_id: str, extra_columns: list[str] | None = None) -> None:
+    def merge(self, lines: DataFrame, batch_id: str) -> None:
         """Parse and store lines ``log_file, line_no, line`` as batch ``batch_id``.
 
-        ``extra_columns`` of ``lines`` are carried into the hits (for example
-        the delivery a file came from).
+        Positions that other batches have stored are skipped.
         """
         batch_id = str(batch_id)
-        extra_cols = list(extra_columns or [])
-        batch = lines.select(*LINE_COLUMNS, *extra_cols).dropDuplicates(["log_file", "line_no"]).checkpoint()
+        batch = lines.select(*LINE_COLUMNS).dropDuplicates(["log_file", "line_no"]).checkpoint()
         seen = self._seen_positions(batch.select("log_file").distinct(), batch_id)
         if seen is not None:
             batch = batch.join(seen, ["log_file", "line_no"], "left_anti")
-        parsed = parse_lines(batch).withColumn("batch_id", F.lit(batch_id)).checkpoint()
+        self._store(batch.withColumn("batch_id", F.lit(batch_id)))
+
+    def merge_deliveries(self, lines: DataFrame) -> None:
+        """Parse and store lines ``log_file, line_no, line, delivery_id``, one partition per delivery.
+
+        The caller hands in each file from one delivery only, so stored positions need
+        no lookup, and storing a delivery again replaces what it stored before.
+        """
+        batch = lines.select(*LINE_COLUMNS, "delivery_id").dropDuplicates(["log_file", "line_no"])
+        self._store(batch.withColumn("batch_id", delivery_batch(F.col("delivery_id"))), ("delivery_id",))
+
+    def _store(self, batch: DataFrame, extra_cols: tuple[str, ...] = ()) -> None:
+        parsed = parse_lines(batch).checkpoint()
         kept = parsed.where(F.col("reject_reason").isNull())
         _write_batch(kept.select("log_file", "line_no", "client", "ts", "uri", *extra_cols, "batch_id"),
                      self._part("hits"))
@@ -133,13 +147,14 @@ def ingest_deliveries(spark: SparkSession, manifest: DataFrame, lines: DataFrame
                       batch_size: int = 8) -> LineStore:
     """Ingest log files delivery by delivery, in ``delivered_at`` order.
 
-    A registry of processed deliveries (``registry/``) is written after each
-    batch's data, so a batch is committed only once all its outputs exist; the
-    hits table shows committed batches only.  On a rerun, committed deliveries
-    are skipped and a batch that was interrupted is redone under the same key,
-    replacing its partial output.  A file already ingested from an earlier
-    delivery is skipped; hits carry the file's first delivery.  The manifest
-    rows (one per delivery) drive the loop; the lines never pass the driver.
+    Each delivery's lines go to a partition of their own.  A registry of processed
+    deliveries (``registry/``) is written after each batch's data and names the
+    partitions that count, so :func:`committed_hits` never shows a delivery half
+    written.  After a stop, deliveries that are not in the registry are done again and
+    replace what they wrote, however the batches are cut then and whatever has arrived
+    meanwhile.  A file already ingested from an earlier delivery is skipped; hits carry
+    the delivery that they came from.  The manifest rows (one per delivery) drive the
+    loop; the lines never pass the driver.
     """
     store = LineStore(spark, store_path)
     registry_path = f"{store.path}/registry"
@@ -154,7 +169,6 @@ def ingest_deliveries(spark: SparkSession, manifest: DataFrame, lines: DataFrame
     pending = [d for d in ordered if d[0] not in done]
     for start in range(0, len(pending), batch_size):
         chunk = pending[start:start + batch_size]
-        key = f"deliveries-{chunk[0][0]}-{chunk[-1][0]}"
         first_delivery: dict[str, int] = {}
         for delivery_id, log_file in chunk:
             if log_file not in ingested_files and log_file not in first_delivery:
@@ -162,15 +176,15 @@ def ingest_deliveries(spark: SparkSession, manifest: DataFrame, lines: DataFrame
         if first_delivery:
             files = spark.createDataFrame(list(first_delivery.items()), "log_file string, delivery_id bigint")
             batch_lines = lines.join(F.broadcast(files), "log_file")
-            store.merge(batch_lines, key, extra_columns=["delivery_id"])
-        registry = spark.createDataFrame([(d, f, key) for d, f in chunk],
-                                         "delivery_id bigint, log_file string, batch_id string")
-        _write_batch(registry, registry_path)
+            store.merge_deliveries(batch_lines)
+        registry = spark.createDataFrame([(d, f, first_delivery.get(f) == d) for d, f in chunk],
+                                         "delivery_id bigint, log_file string, ingested boolean")
+        registry.coalesce(1).write.mode("append").parquet(registry_path)
         ingested_files.update(first_delivery)
     return store
 
 
 def committed_hits(spark: SparkSession, store: LineStore) -> DataFrame:
-    """Hits of batches recorded in the delivery registry."""
-    registry = spark.read.parquet(f"{store.path}/registry").select("batch_id").distinct()
-    return store.hits(registry)
+    """Hits of the deliveries that the registry names as a file's source."""
+    registry = spark.read.parquet(f"{store.path}/registry").where("ingested")
+    return store.hits(registry.select(delivery_batch(F.col("delivery_id")).alias("batch_id")).distinct())

@@ -6,9 +6,9 @@
   late; after the stream the table equals the batch result, whatever the
   batch boundaries or restarts (a replayed epoch replaces its own rows).
 * :func:`watermarked_sessions` bounds state instead: a Structured Streaming
-  stateful operator keeps one open anchored session per client, closes it when
-  the event-time watermark passes its end, and drops hits that arrive behind
-  the watermark or before the client's open session.
+  stateful operator keeps each client's hits until the event-time watermark has
+  passed the end of their session, and only drops hits that arrive behind the
+  watermark.
 """
 
 from __future__ import annotations
@@ -17,28 +17,17 @@ import json
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from clickstream.plans.session_store import ANCHORED, SessionStore
 from clickstream.sources.tables import hits_from_table
 
 US = 1_000_000
 
-WATERMARK_OUTPUT = StructType([
-    StructField("client", StringType()),
-    StructField("session_start", TimestampType()),
-    StructField("session_end", TimestampType()),
-    StructField("hit_count", LongType()),
-    StructField("once_only_urls", LongType()),
-])
-
-_STATE = StructType([
-    StructField("start_us", LongType()),
-    StructField("end_us", LongType()),
-    StructField("hits", LongType()),
-    StructField("uri_counts", StringType()),
-])
+WATERMARK_OUTPUT = "client string, session_start timestamp, session_end timestamp, hit_count bigint, once_only_urls bigint"
+_CLOSED = "client string, start_us bigint, end_us bigint, hit_count bigint, once_only_urls bigint"
+_STATE = "pending string"
 
 
 def stream_sessions(spark: SparkSession, source: str, schema, store_path: str, checkpoint_location: str,
@@ -58,47 +47,42 @@ def stream_sessions(spark: SparkSession, source: str, schema, store_path: str, c
     return store
 
 
-def _session_row(client: str, start_us: int, end_us: int, hits: int, counts: dict) -> dict:
-    return {"client": client,
-            "session_start": pd.Timestamp(start_us, unit="us"),
-            "session_end": pd.Timestamp(end_us, unit="us"),
-            "hit_count": hits,
-            "once_only_urls": sum(1 for n in counts.values() if n == 1)}
+def _close_sessions(pending: dict[int, dict[str, int]], window_us: int, watermark_us: int) -> list[tuple]:
+    """Take the sessions that can get no more hits out of ``pending`` (time -> hits per URL)."""
+    closed = []
+    times = sorted(pending)
+    while times and times[0] + window_us < watermark_us:
+        start = times[0]
+        inside = [t for t in times if t <= start + window_us]
+        urls: dict[str, int] = {}
+        for t in inside:
+            for uri, n in pending.pop(t).items():
+                urls[uri] = urls.get(uri, 0) + n
+        closed.append((start, inside[-1], sum(urls.values()), sum(n == 1 for n in urls.values())))
+        times = times[len(inside):]
+    return closed
 
 
 def _advance(window_us: int):
     def fn(key, batches, state):
-        client = key[0]
-        if state.hasTimedOut:
-            start_us, end_us, hits, counts = state.get
-            state.remove()
-            yield pd.DataFrame([_session_row(client, start_us, end_us, hits, json.loads(counts))])
-            return
-        if state.exists:
-            start_us, end_us, hits, counts = state.get
-            counts = json.loads(counts)
-        else:
-            start_us = end_us = None
-            hits, counts = 0, {}
+        stored = json.loads(state.get[0]) if state.exists else {}
+        pending = {int(t): urls for t, urls in stored.items()}
         watermark_us = state.getCurrentWatermarkMs() * 1000
-        closed = []
-        frame = pd.concat(list(batches), ignore_index=True)
-        frame["t"] = frame["ts"].astype("datetime64[us]").astype("int64")
-        for t, uri in sorted(zip(frame["t"], frame["uri"])):
-            if t < watermark_us or (start_us is not None and t < start_us):
-                continue
-            if start_us is None or t > start_us + window_us:
-                if start_us is not None:
-                    closed.append(_session_row(client, start_us, end_us, hits, counts))
-                start_us, end_us, hits, counts = t, t, 0, {}
-            end_us = max(end_us, t)
-            hits += 1
-            counts[uri] = counts.get(uri, 0) + 1
-        if start_us is not None:
-            state.update((start_us, end_us, hits, json.dumps(counts)))
-            state.setTimeoutTimestamp((start_us + window_us) // 1000 + 1)
+        if not state.hasTimedOut:
+            for batch in batches:
+                for t, uri in zip(batch["t"].tolist(), batch["uri"]):
+                    if t >= watermark_us:
+                        urls = pending.setdefault(t, {})
+                        urls[uri] = urls.get(uri, 0) + 1
+        closed = _close_sessions(pending, window_us, watermark_us)
+        if pending:
+            state.update((json.dumps(pending),))
+            state.setTimeoutTimestamp((min(pending) + window_us) // 1000 + 1)
+        elif state.exists:
+            state.remove()
         if closed:
-            yield pd.DataFrame(closed)
+            yield pd.DataFrame([(key[0], *row) for row in closed],
+                               columns=["client", "start_us", "end_us", "hit_count", "once_only_urls"])
 
     return fn
 
@@ -106,16 +90,18 @@ def _advance(window_us: int):
 def watermarked_sessions(hits: DataFrame, window_s: int = 900, lateness_s: int = 3600) -> DataFrame:
     """Anchored sessions of a streaming hits DataFrame with state bounded by a watermark.
 
-    Emits a session (append mode) once the watermark passes ``start + W``.
-    Per client, state is one open session: its start, end, hit count and URL
-    counts.  Hits older than the watermark (``lateness_s`` behind the latest
-    time seen) or earlier than the open session's start are dropped.
+    Emits a session (append mode) once the watermark passes ``start + W``.  Per client,
+    state is the hits after the last emitted session, counted per time and URL: at most
+    ``lateness_s`` plus W seconds of them behind the latest time seen.  Only hits older
+    than the watermark (``lateness_s`` behind the latest time seen) are dropped.  Sessions
+    still open when the stream stops stay in its state and are emitted by a later run.
     """
-    window_us = window_s * US
-    return (hits.withWatermark("ts", f"{lateness_s} seconds")
-                .groupBy("client")
-                .applyInPandasWithState(_advance(window_us), WATERMARK_OUTPUT, _STATE, "append",
-                                        GroupStateTimeout.EventTimeTimeout))
+    keyed = (hits.withWatermark("ts", f"{lateness_s} seconds")
+             .select("client", "ts", "uri", F.unix_micros("ts").alias("t")))
+    closed = keyed.groupBy("client").applyInPandasWithState(
+        _advance(window_s * US), _CLOSED, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return closed.select("client", F.timestamp_micros("start_us").alias("session_start"),
+                         F.timestamp_micros("end_us").alias("session_end"), "hit_count", "once_only_urls")
 
 
 def run_watermarked(spark: SparkSession, source: str, schema, out_path: str, checkpoint_location: str,

@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -96,3 +97,25 @@ def test_incremental_delivery_ingest_resumes(spark, root):
     got = LS.committed_hits(spark, store).select("log_file", "line_no", "client", "ts", "uri")
     expected = jobs.log_ingest(spark, tables).join(manifest.select("log_file").distinct(), "log_file", "left_semi")
     assert_same_rows(got.collect(), expected.collect(), "deliveries")
+
+
+def test_delivery_ingest_survives_a_stop_within_a_batch(spark, root, monkeypatch):
+    tables = os.path.join(root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="deliveries-")
+    manifest, lines = read_table(spark, tables, "lb_log_files"), read_table(spark, tables, "lb_access_log")
+    store_lines = LS.LineStore.merge_deliveries
+
+    def stop(self, batch):  # the data is written, the registry is not
+        store_lines(self, batch)
+        raise KeyboardInterrupt
+
+    early = manifest.orderBy("delivered_at", "delivery_id").limit(12).where("delivery_id % 5 <> 1")
+    LS.ingest_deliveries(spark, early.limit(3), lines, out, batch_size=2)
+    monkeypatch.setattr(LS.LineStore, "merge_deliveries", stop)
+    with pytest.raises(KeyboardInterrupt):
+        LS.ingest_deliveries(spark, early, lines, out, batch_size=5)
+    monkeypatch.setattr(LS.LineStore, "merge_deliveries", store_lines)
+    store = LS.ingest_deliveries(spark, manifest, lines, out, batch_size=7)
+    got = LS.committed_hits(spark, store).select("log_file", "line_no", "client", "ts", "uri")
+    expected = jobs.log_ingest(spark, tables).join(manifest.select("log_file").distinct(), "log_file", "left_semi")
+    assert_same_rows(got.collect(), expected.collect(), "deliveries after a stop")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickstream.operators import metrics as M
+from clickstream.operators.metrics import global_rank
 from clickstream.operators.sessions import anchored_sessions, gap_sessions
 from clickstream.plans import traffic as T
 
@@ -124,3 +126,30 @@ def test_spaced_hits_are_isolated_sessions(spark):
     facts = facts_of(spark, [("solo", t, "/x") for t in times], 100).collect()
     assert len(facts) == len(times)
     assert all(r["hit_count"] == 1 for r in facts)
+
+
+def test_new_files_in_a_folder_are_seen_by_the_next_run(spark, tmp_path):
+    schema = "client string, ts timestamp, uri string"
+
+    def land(name, seconds):
+        rows = [("A", dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s), "/x") for s in seconds]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "staged" / name))
+        part = next((tmp_path / "staged" / name).glob("part-*.parquet"))
+        (tmp_path / "hits").mkdir(exist_ok=True)
+        shutil.copy(part, tmp_path / "hits" / f"{name}.parquet")
+
+    land("first", [0, 10, 2000])
+    assert anchored_sessions(spark.read.parquet(str(tmp_path / "hits"))).count() == 3
+    land("second", [20, 5000, 9000])
+    assert anchored_sessions(spark.read.parquet(str(tmp_path / "hits"))).count() == 6
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+
+
+def test_written_ranks_of_many_rows_have_no_gaps(spark, tmp_path):
+    rows = spark.range(1_000_000).select((F.xxhash64("id") % 300_000).alias("key"), "id").repartition(7)
+    global_rank(rows, [F.col("key").desc(), F.col("id").asc()]).write.parquet(str(tmp_path / "ranked"))
+    ranked = spark.read.parquet(str(tmp_path / "ranked"))
+    summary = ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(summary) == (1_000_000, 1, 1_000_000)
+    following = ranked.select((F.col("rank") - 1).alias("rank"), F.struct(-F.col("key"), "id").alias("after"))
+    assert ranked.join(following, "rank").where(F.struct(-F.col("key"), "id") >= F.col("after")).count() == 0

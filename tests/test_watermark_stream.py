@@ -37,3 +37,24 @@ def test_watermarked_sessions(spark):
                  for r in out.collect())
     assert got == [("A", 0, 2, 0), ("A", 1200, 2, 2), ("A", 20000, 1, 1),
                    ("B", 100, 1, 1), ("B", 5000, 1, 1), ("B", 20000, 1, 1)]
+
+
+def test_hits_within_the_threshold_are_kept_in_any_time_zone(spark):
+    work = tempfile.mkdtemp(prefix="wm-")
+    src = os.path.join(work, "src")
+    # Made-up hits: A's hit at 4000 s arrives after the one at 5200 s, 1200 s late, and starts the session.
+    _write(spark, src, "a.parquet", [("A", 5200, "/b")])
+    _write(spark, src, "b.parquet", [("A", 4000, "/a"), ("A", 4900, "/a")])
+    _write(spark, src, "c.parquet", [("B", 50000, "/z")])
+    _write(spark, src, "d.parquet", [("B", 90000, "/z")])
+    schema = spark.read.parquet(os.path.join(src, "a.parquet")).schema
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = SS.run_watermarked(spark, src, schema, os.path.join(work, "out"), os.path.join(work, "ckpt"),
+                                 window_s=900, lateness_s=3600, max_files_per_trigger=1)
+        got = sorted(out.selectExpr("client", "unix_seconds(session_start)", "hit_count", "once_only_urls").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    origin = int(EPOCH.replace(tzinfo=dt.timezone.utc).timestamp())
+    assert [(c, s - origin, n, u) for c, s, n, u in got] == [("A", 4000, 2, 0), ("A", 5200, 1, 1), ("B", 50000, 1, 1)]
