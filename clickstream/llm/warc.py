@@ -20,14 +20,15 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from clickstream.runtime import scratch_path
+from clickstream.runtime import ensure_checkpoint_dir, scratch_path
 
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 RECORD_END = "\r\n\r\n"
 #: Records per archive file, so that a reader can hold one file at a time.
 RECORDS_PER_FILE = 2000
+#: Groups of equal pages above this size are few enough to broadcast, and are not shuffled together.
+LARGE_GROUP = 10_000
 _GZIP_START = b"\x1f\x8b\x08"
 _NEXT_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 
@@ -36,13 +37,7 @@ def sha1_base32(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-@F.pandas_udf(StringType())
-def payload_digest(payloads: pd.Series) -> pd.Series:
-    """Upper-case base32 SHA-1 of each payload; a null payload counts as empty."""
-    return pd.Series([sha1_base32(p or b"") for p in payloads], dtype=object)
-
-
-def record_text(page_id: int, url: str | None, html: str | None, digest: str, refers_to: int | None) -> str:
+def record_text(page_id: int, url: str | None, html: str | None, refers_to: int | None) -> str:
     """One record without the empty lines that end it.
 
     A revisit has the HTTP header of the page but not its payload.
@@ -57,7 +52,7 @@ def record_text(page_id: int, url: str | None, html: str | None, digest: str, re
         "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url) if url else None,
         "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
         "WARC-Profile": None if refers_to is None else "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-        "WARC-Payload-Digest": f"sha1:{digest}",
+        "WARC-Payload-Digest": f"sha1:{sha1_base32(payload.encode())}",
         "WARC-Block-Digest": f"sha1:{sha1_base32(block.encode())}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block.encode()),
@@ -65,6 +60,23 @@ def record_text(page_id: int, url: str | None, html: str | None, digest: str, re
     return "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None) + "\r\n" + block
 
 
+def _with_response(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Add ``refers_to``: the largest id among equal pages, or null for the page that has it."""
+    ensure_checkpoint_dir(pages.sparkSession)
+    keyed = pages.withColumn("payload_key", F.sha1(F.coalesce("html", F.lit("")).cast("binary")))
+    copied = (keyed.where(F.coalesce(F.octet_length("html"), F.lit(0)) >= min_revisit_bytes)
+              .groupBy("payload_key").agg(F.max("page_id").alias("latest"), F.count("*").alias("copies"))
+              .where("copies > 1").checkpoint())
+    large = copied.where(F.col("copies") > LARGE_GROUP).select("payload_key", F.col("latest").alias("large_latest"))
+    small = copied.where(F.col("copies") <= LARGE_GROUP).select(F.col("payload_key").alias("small_key"), "latest")
+    # Pages of large groups have their answer already; their own ids spread them over the second join.
+    small_key = F.when(F.col("large_latest").isNull(), F.col("payload_key")).otherwise(F.col("page_id").cast("string"))
+    latest = F.coalesce("large_latest", "latest")
+    return (keyed.join(F.broadcast(large), "payload_key", "left").withColumn("small_key", small_key)
+            .join(small, "small_key", "left")
+            .select(*pages.columns, F.when(F.col("page_id") != latest, latest).alias("refers_to")))
+
+
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, compression: str = "none") -> None:
     """Write a record for each of ``pages(page_id, url, html)`` into new archives in the folder ``path``.
 
@@ -73,19 +85,15 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, comp
     and a null url is left out.  ``page_id`` must be a whole number, unique and not null.
     With ``compression="gzip"`` each file is one gzip member.
     """
-    digested = pages.select("page_id", "url", "html", payload_digest(F.col("html").cast("binary")).alias("digest"))
-    latest = digested.groupBy("digest").agg(F.max("page_id").alias("latest"))
-    large = F.coalesce(F.octet_length("html"), F.lit(0)) >= min_revisit_bytes
-    marked = digested.join(latest, "digest").withColumn(
-        "refers_to", F.when(large & (F.col("page_id") != F.col("latest")), F.col("latest")))
+    marked = _with_response(pages.select("page_id", "url", "html"), min_revisit_bytes)
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             refers_to = [None if pd.isna(target) else int(target) for target in batch["refers_to"]]
             yield pd.DataFrame({"value": [record_text(*row) for row in zip(
-                batch["page_id"], batch["url"], batch["html"], batch["digest"], refers_to)]}, dtype=object)
+                batch["page_id"], batch["url"], batch["html"], refers_to)]}, dtype=object)
 
-    records = marked.select("page_id", "url", "html", "digest", "refers_to").mapInPandas(render, "value string")
+    records = marked.select("page_id", "url", "html", "refers_to").mapInPandas(render, "value string")
     (records.write.option("lineSep", RECORD_END).option("compression", compression)
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 

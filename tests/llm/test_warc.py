@@ -3,11 +3,13 @@
 import gzip
 import os
 
+import pytest
+
 from clickstream.llm import warc
 
 
 def records(n=6):
-    return [(warc.record_text(i, f"http://a/{i}", f"<p>{i}</p>\r\n\r\nWARC/1.1\r\n" * (i + 1), "X", None) + warc.RECORD_END).encode()
+    return [(warc.record_text(i, f"http://a/{i}", f"<p>{i}</p>\r\n\r\nWARC/1.1\r\n" * (i + 1), None) + warc.RECORD_END).encode()
             for i in range(n)]
 
 
@@ -37,7 +39,9 @@ def test_salvage_of_gzip_members():
     assert found(data) == ["0", "1", "2", (sum(map(len, members[:3])), len(broken)), "4", "5"]
 
 
-def test_round_trip_with_revisits(spark, tmp_path):
+@pytest.mark.parametrize("large_group", [2, 10_000])
+def test_round_trip_with_revisits(spark, tmp_path, monkeypatch, large_group):
+    monkeypatch.setattr(warc, "LARGE_GROUP", large_group)
     pages = [(1, "http://a/ b\n", "same"), (2, None, "same"), (3, "http://c", None), (4, "x", ""), (5, "x", "Ünï\r\n\r\n 漢🎉" * 9000),
              (6, "x", "WARC/1.1\r\nContent-Length: 1\r\n\r\n"), (7, "x", "same")]
     table = spark.createDataFrame([(*p, "d") for p in pages], "page_id long, url string, html string, digest string")
