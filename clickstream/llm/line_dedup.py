@@ -21,6 +21,8 @@ from clickstream.runtime import ensure_checkpoint_dir
 SKETCH_LOG_SIZE = 8
 #: Estimates within four standard errors of the threshold are checked exactly.
 UNSURE = 0.26
+#: Parts that the documents sharing a line are dealt over when lines are looked up.
+PARTS = 64
 
 
 def line_key(line: Column) -> Column:
@@ -39,6 +41,17 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFr
             .where(_stripped(F.col("text")) != "").select(line_key(F.col("text")).alias("line"), "id", "site"))
 
 
+def _found_in(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    """``lines`` whose ``line`` is in ``listed``, with its columns.
+
+    The short list is repeated for every part, so that a line found in a large share of
+    all documents is not looked up in one task.
+    """
+    part = F.pmod(F.xxhash64("id", "site"), F.lit(PARTS)).cast("int")
+    repeated = listed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return lines.withColumn("part", part).join(repeated, ["line", "part"]).drop("part")
+
+
 def widespread_lines(docs: DataFrame, min_sites: int, id_col: str = "doc_id", text_col: str = "text",
                      site_col: str = "source") -> DataFrame:
     """``line, first_id`` of every line found on at least ``min_sites`` distinct sites.
@@ -52,7 +65,7 @@ def widespread_lines(docs: DataFrame, min_sites: int, id_col: str = "doc_id", te
                    F.min("id").alias("first_id"))
               .where(F.col("sites") >= min_sites * (1 - UNSURE)).checkpoint())
     unsure = spread.where(F.col("sites") < min_sites * (1 + UNSURE))
-    exact = (lines.join(unsure.select("line"), "line", "left_semi")
+    exact = (_found_in(lines, unsure.select("line"))
              .select("line", "site").distinct().groupBy("line").agg(F.count("site").alias("exact_sites")))
     return (spread.join(exact, "line", "left")
             .where(F.coalesce("exact_sites", "sites") >= min_sites).select("line", "first_id"))
@@ -68,7 +81,7 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 10, id_col: str =
     called ``removed_lines`` is replaced; all others are passed through.
     """
     boilerplate = widespread_lines(docs, min_sites, id_col, text_col, site_col).checkpoint()
-    surplus = (_lines(docs, id_col, text_col, site_col).join(boilerplate, "line").where("id <> first_id")
+    surplus = (_found_in(_lines(docs, id_col, text_col, site_col), boilerplate).where("id <> first_id")
                .groupBy("id").agg(F.collect_set("line").alias("_surplus")))
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("_surplus", line_key(line)))
