@@ -38,6 +38,8 @@ CANDIDATE = 0.4
 COPY, PARAPHRASE = 0.8, 0.6
 #: Documents whose passages the latent space is fitted on, besides the benchmark.
 SAMPLE_DOCUMENTS = 1000
+#: Parts that a matrix is cut into where Spark adds up the tasks' shares of it.
+MATRIX_PARTS = 8
 _WORDS = re.compile(r"[^\W_]+")
 
 
@@ -181,8 +183,10 @@ def build_index(items: list[Row], idf: np.ndarray, sample: DataFrame) -> LatentI
         The sampled passages together weigh as much as one of the benchmark's, so that the
         leading dimensions tell benchmark passages apart.
         """
+        single = directions.astype(np.float32)
+
         def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total, passages, seen = np.zeros_like(directions), 0, _Features()
+            total, passages, seen = np.zeros(single.shape), 0, _Features()
             for batch in batches:
                 for text in batch["text"]:
                     features = _features(split_words(text), seen)
@@ -191,13 +195,22 @@ def build_index(items: list[Row], idf: np.ndarray, sample: DataFrame) -> LatentI
                         rows = terms[features[part]]
                         weights = idf[features[part]]
                         inside = rows >= 0
-                        image = weights[inside] @ directions[rows[inside]]
+                        image = weights[inside] @ single[rows[inside]]
                         np.add.at(total, rows[inside], np.outer(weights[inside], image) / (weights ** 2).sum())
-            yield pd.DataFrame({"total": [total.tobytes()], "passages": passages})
-
-        parts = sample.coalesce(8).mapInPandas(multiply, "total binary, passages long").collect()
-        sampled = sum(np.frombuffer(part["total"]).reshape(directions.shape) for part in parts)
-        return benchmark.T @ (benchmark @ directions) + sampled / max(1, sum(part["passages"] for part in parts))
+            yield pd.DataFrame({"part": range(MATRIX_PARTS), "passages": passages,
+                                "total": [rows.tobytes() for rows in np.array_split(total, MATRIX_PARTS)]})
+
+        def add(shares: pd.DataFrame) -> pd.DataFrame:
+            total = sum(map(np.frombuffer, shares["total"]))
+            return pd.DataFrame({"part": shares["part"][:1], "passages": shares["passages"].sum(), "total": [total.tobytes()]})
+
+        schema = "part int, passages long, total binary"
+        parts = sorted(sample.coalesce(8).mapInPandas(multiply, schema).groupBy("part").applyInPandas(add, schema).collect())
+        product = benchmark.T @ (benchmark @ directions)
+        if parts and parts[0]["passages"]:
+            sampled = np.frombuffer(b"".join(part["total"] for part in parts)).reshape(directions.shape)
+            product += sampled / parts[0]["passages"]
+        return product
 
     basis = np.zeros((len(used), 0))
     if cut:
