@@ -10,7 +10,10 @@ vector over hashed words; the document frequencies come from the whole corpus.
 2. Every passage of every document is compared with the benchmark by cosine in that
    space.  Passages whose words lie mostly outside the benchmark's cannot reach the
    threshold and are skipped before the projection.
-3. Candidates are verified on their words.  A longest common subsequence that covers
+3. Passages that hold enough of a benchmark passage's own words are candidates whatever
+   else they hold.  An item that many documents have is made of light words, and a few
+   rare words around it would otherwise outweigh it.
+4. Candidates are verified on their words.  A longest common subsequence that covers
    most of the item is a copy.  One that covers over half is a paraphrase if the item's
    answer is there as well.
 
@@ -36,6 +39,13 @@ FEATURES = 1 << 17
 CANDIDATE = 0.4
 #: Share of an item's words in the common subsequence that makes a copy, or a paraphrase with the answer.
 COPY, PARAPHRASE = 0.8, 0.6
+#: Share of a benchmark passage's weight from which a passage that has it is a candidate.  What a
+#: document has of a benchmark passage lies in two of its passages at most, so one has half of it.
+COVERED = PARAPHRASE / 2
+#: Share of a benchmark passage's weight, made up of its commonest words, that counts as held without a look-up.
+GRANTED = COVERED / 2
+#: Passages of a document that are compared at once.
+WINDOWS = 1024
 #: Documents whose passages the latent space is fitted on, besides the benchmark.
 SAMPLE_DOCUMENTS = 1000
 #: Parts that a matrix is cut into where Spark adds up the tasks' shares of it.
@@ -96,6 +106,10 @@ class LatentIndex:
     basis: np.ndarray  # benchmark features x dimensions
     passages: np.ndarray  # benchmark passages x dimensions, for vectors of length one
     owner: np.ndarray  # item of each passage
+    places: np.ndarray  # where each benchmark feature's entries start in the next two, and their end
+    holders: np.ndarray  # benchmark passages that have the feature
+    shares: np.ndarray  # the feature's share of their weight
+    needed: np.ndarray  # share that makes a candidate of each benchmark passage
 
     def search(self, words: list[str], known: _Features) -> list[tuple[object, float, float, str]]:
         """``item_id, cosine, overlap, kind`` of the items found in a document."""
@@ -108,16 +122,18 @@ class LatentIndex:
         whole, inside = np.add.reduceat(weight, cuts), np.add.reduceat(shared, cuts)
         if len(cuts) > 1:
             whole, inside = whole[:-1] + whole[1:], inside[:-1] + inside[1:]
-        near = np.flatnonzero(inside >= CANDIDATE ** 2 * whole)
-        if not len(near):
-            return []
         found: dict[int, tuple[object, float, float, str]] = {}
         tried: set[tuple[int, tuple[str, ...]]] = set()
-        for part in np.array_split(near, len(near) // 4096 + 1):
-            vectors = np.stack([self._project(features[p * STRIDE:(p + 2) * STRIDE]) for p in part])
-            cosines = vectors @ self.passages.T / np.sqrt(whole[part])[:, None]
-            for row, passage in zip(*np.nonzero(cosines >= CANDIDATE)):
-                item, start = int(self.owner[passage]), int(part[row]) * STRIDE
+        for first in range(0, len(whole), WINDOWS):
+            part = slice(first, first + WINDOWS)
+            covered = self._covered(features[first * STRIDE:(first + WINDOWS + 1) * STRIDE], len(whole[part]))
+            near = np.flatnonzero((inside[part] >= CANDIDATE ** 2 * whole[part]) | covered.any(axis=1))
+            if not len(near):
+                continue
+            vectors = np.stack([self._project(features[p * STRIDE:(p + 2) * STRIDE]) for p in near + first])
+            cosines = vectors @ self.passages.T / np.sqrt(whole[part][near])[:, None]
+            for row, passage in zip(*np.nonzero((cosines >= CANDIDATE) | covered[near])):
+                item, start = int(self.owner[passage]), int(near[row] + first) * STRIDE
                 reach = len(self.words[item])
                 region = words[max(0, start - reach):start + 2 * STRIDE + reach]
                 if (key := (item, tuple(region))) in tried:  # repeated text
@@ -128,6 +144,20 @@ class LatentIndex:
                     found[item] = self.item_ids[item], float(cosines[row, passage]), overlap, kind
         return list(found.values())
 
+    def _covered(self, features: np.ndarray, windows: int) -> np.ndarray:
+        """Whether each of a document's passages has enough of each benchmark passage's weight."""
+        rows = self.terms[features]
+        at = np.flatnonzero((rows >= 0) & (self.places[rows + 1] > self.places[rows]))
+        rows, block, width = rows[at], at // STRIDE, len(self.places) - 1
+        # A block of STRIDE words belongs to the passage that starts with it and to the one before.
+        keys = np.unique(np.concatenate([block[block < windows] * width + rows[block < windows],
+                                         (block[block > 0] - 1) * width + rows[block > 0]]))
+        window, row = np.divmod(keys, width)
+        count = self.places[row + 1] - self.places[row]
+        entries = np.arange(count.sum()) + np.repeat(self.places[row + 1] - np.cumsum(count), count)
+        cells = np.repeat(window * len(self.owner), count) + self.holders[entries]
+        return np.bincount(cells, self.shares[entries], windows * len(self.owner)).reshape(windows, -1) >= self.needed
+
     def _project(self, features: np.ndarray) -> np.ndarray:
         rows = self.terms[features]
         known = rows >= 0
@@ -177,6 +207,14 @@ def build_index(items: list[Row], idf: np.ndarray, sample: DataFrame) -> LatentI
 
     benchmark = np.stack([rows_of(features) for _, features in cut]) if cut else np.zeros((0, 0))
 
+    own = np.stack([np.bincount(terms[features], minlength=len(used)) * idf[used] / idf[features].sum()
+                    for _, features in cut], axis=1) if cut else np.zeros((0, 0))
+    by_weight = np.argsort(idf[used])
+    granted = np.zeros_like(own)
+    granted[by_weight] = np.where(np.cumsum(own[by_weight], axis=0) <= GRANTED, own[by_weight], 0)
+    own -= granted
+    having, holders = np.nonzero(own)
+
     def power_step(directions: np.ndarray) -> np.ndarray:
         """A'A times the directions, for A the matrix of all passages fitted on.
 
@@ -224,7 +262,9 @@ def build_index(items: list[Row], idf: np.ndarray, sample: DataFrame) -> LatentI
         enough = np.flatnonzero((kept >= 0.9).all(axis=0))
         basis = basis[:, :enough[0] + 1 if len(enough) else width]
     return LatentIndex([item["id"] for item in items], words, [answer_words(item["text"]) for item in items], idf, terms,
-                       basis, benchmark @ basis if cut else np.zeros((0, 0)), np.array([number for number, _ in cut]))
+                       basis, benchmark @ basis if cut else np.zeros((0, 0)), np.array([number for number, _ in cut]),
+                       np.searchsorted(having, np.arange(len(used) + 1)), holders, own[having, holders],
+                       COVERED - granted.sum(axis=0))
 
 
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

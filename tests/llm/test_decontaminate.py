@@ -52,6 +52,26 @@ def test_leaks_are_found_wherever_they_stand(spark):
     assert not [r for r in found if r.doc_id >= 200]
 
 
+def test_an_item_that_a_third_of_all_rows_hold_is_found_among_rare_words(spark):
+    rng = random.Random(5)
+    items = [[f"i{i}x{k}" for k in range(n)] for i, n in enumerate((15, 20, 27, 34))]
+    filler = " ".join(f"f{k}" for k in range(40))
+    docs = [(i, " ".join(word for item in items for word in item) + " " + filler) for i in range(300)]
+    docs += [(i, filler) for i in range(300, 900)]
+    expected = {(i, item) for i in range(300) for item in range(4)}
+    # Rare words that other items have too, so that they weigh in the comparison.
+    rare = [[f"r{i}x{k}" for k in range(30)] for i in range(4)]
+    for doc_id in range(1000, 1060):
+        at, item = rng.randrange(60), doc_id % 4
+        around = [f"own{doc_id}x{k}" if k % 3 else rng.choice(rare[k % 4]) for k in range(100)]
+        docs.append((doc_id, " ".join(around[:at] + items[item] + around[at:])))
+        expected.add((doc_id, item))
+    benchmark = [(i, " ".join(item)) for i, item in enumerate(items + rare)]
+    found = find_benchmark_leaks(spark.createDataFrame(docs, "doc_id int, text string"),
+                                 spark.createDataFrame(benchmark, "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found if r.kind == "copy"} == expected
+
+
 def test_planted_items_of_the_corpus(spark, root):
     docs = spark.read.parquet(f"{root}/sf0.01/documents.parquet").collect()
     items = {r.item_id: f" {' '.join(split_words(r.text))} " for r in spark.read.parquet(f"{root}/sf0.01/benchmark.parquet").collect()}
