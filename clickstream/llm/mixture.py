@@ -28,6 +28,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 TURNS = (5.0, 2.0, 1.0)
 #: Steps of the ranking in which words are added up before single documents are looked at.
 STEPS = 1 << 20
+#: Parts that the rows of a source are dealt into where they meet its figures.
+LANES = 64
 #: Documents after the last full step that are tried, in order, for the room left in their source.
 LAST_TRIED = 1000
 
@@ -53,6 +55,15 @@ def chance(key: Column, seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
 
 
+def with_figures(rows: DataFrame, key: str, figures: DataFrame) -> DataFrame:
+    """Add the columns of ``figures``, one row per ``key``, to the ``rows`` of that key, which may be most of them.
+
+    A null key is a key like any other; rows whose key has no figures are dropped.
+    """
+    spread = figures.withColumnRenamed(key, "_key").withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    return rows.join(spread, F.col(key).eqNullSafe(F.col("_key")) & (F.pmod("row", F.lit(LANES)) == F.col("_lane"))).drop("_key", "_lane")
+
+
 def pareto_sample(rows: DataFrame, seed: int = 1) -> DataFrame:
     """``row, copies`` for ``rows(row, id, stratum, size, expected)``.
 
@@ -76,8 +87,8 @@ def pareto_sample(rows: DataFrame, seed: int = 1) -> DataFrame:
     # The first step that doesn't fit whole, and the room that those before it leave.
     cuts = (filled.where("reached > wanted").groupBy("stratum")
             .agg(F.min_by(F.struct("step", (F.col("wanted") - F.col("reached") + F.col("size")).alias("room")), "step").alias("cut"))
-            .select(F.col("stratum").alias("cut_stratum"), "cut.*"))
-    placed = drawn.join(cuts.withColumnRenamed("step", "cut_step"), F.col("stratum").eqNullSafe(F.col("cut_stratum")))
+            .select("stratum", F.col("cut.step").alias("cut_step"), "cut.room"))
+    placed = with_figures(drawn, "stratum", cuts)
     before = placed.where("step < cut_step").select("row")
 
     first = stratum.orderBy("order", "size", "row")
@@ -114,13 +125,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", tex
     sized = docs.sparkSession.read.parquet(folder)  # texts are read once, and row numbers stay
 
     listed = weights.select(F.col("source").alias("listed"), "weight")
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes.join(listed, F.col("source").eqNullSafe(F.col("listed")))
-                             .select("source", "weight", "source_size"), max_copies)
-    targets = targets.withColumnRenamed("source", "target_source")
-    aimed = (sized.join(targets, F.col("source").eqNullSafe(F.col("target_source")), "left")
-             .select("row", "id", "source", "size", F.coalesce("source_size", F.lit(0)).alias("source_size"),
-                     F.coalesce("target", F.lit(0.0)).alias("target")))
+    sizes = (sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+             .join(listed, F.col("source").eqNullSafe(F.col("listed")), "left"))
+    targets = source_targets(sizes.where("weight IS NOT NULL").select("source", "weight", "source_size"), max_copies)
+    unlisted = sizes.where("weight IS NULL").select("source", "source_size", F.lit(0.0).alias("target"))
+    aimed = with_figures(sized, "source", targets.unionByName(unlisted))
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     sample = pareto_sample(aimed.select("row", "id", F.col("source").alias("stratum"), "size", expected.alias("expected")), seed)
     return (aimed.join(sample, "row")
