@@ -26,6 +26,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ KEPT = "kept"
 
 _WS = r"[ \t\n\x0B\f\r]"
 _TS_PREFIX_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{5}$"
-_CLIENT_RE = r"^[^:]*:[^:]+:*$"
+_CLIENT_RE = r"^[^:]*:[^:]+:*\z"  # unlike $, \z doesn't match before a line end such as U+0085
 
 
 def tokens(line: Column) -> Column:
@@ -79,29 +81,59 @@ def reject_reason(toks: Column, ts: Column) -> Column:
              .when(~_token(toks, CLIENT_TOKEN).rlike(_CLIENT_RE), F.lit(BAD_CLIENT)))
 
 
-#: Other tokens of the classic layout, read by :func:`backend_fields`.
-BACKEND_TIME_TOKEN, LB_STATUS_TOKEN, BACKEND_STATUS_TOKEN = 5, 7, 8
+def _text(value: Column) -> Column:
+    """A field as written; null when empty or ``-``."""
+    return F.when(~value.isin("", "-"), value)
 
 
-def backend_fields(line: Column) -> list[Column]:
-    """``lb_status int, backend_status int, backend_seconds double`` of a line.
+def _number(value: Column, kind: str) -> Column:
+    """A field of ASCII digits as a number; null for anything else, and for numbers too large for ``kind``."""
+    digits = r"^[0-9]+(\.[0-9]+)?\z" if kind == "double" else r"^[0-9]+\z"
+    number = value.try_cast(kind)
+    if kind == "double":
+        number = F.when(number < float("inf"), number)
+    return F.when(value.rlike(digits), number)
 
-    Failed requests write ``-`` and ``-1`` in the backend fields; those become
-    null.  Meant for lines that passed validation.
-    """
-    toks = tokens(line)
-    backend_time = _token(toks, BACKEND_TIME_TOKEN).try_cast("double")
-    return [
-        _token(toks, LB_STATUS_TOKEN).try_cast("int").alias("lb_status"),
-        _token(toks, BACKEND_STATUS_TOKEN).try_cast("int").alias("backend_status"),
-        F.when(backend_time >= 0, backend_time).alias("backend_seconds"),
-    ]
+
+def user_agent(line: Column) -> Column:
+    """What stands between the third and fourth double quote of a line; null with fewer than four."""
+    parts = F.split(line, '"', 5)
+    return F.when(F.size(parts) == 5, F.get(parts, F.lit(3)))
 
 
-def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
-    """Append ``client, ts, uri, reject_reason`` to a DataFrame of raw lines.
+def _after_agent(line: Column, place: int) -> Column:
+    """The ``place``-th run of non-whitespace after the fourth double quote, counted from zero."""
+    return F.get(tokens(F.ltrim(F.get(F.split(line, '"', 5), F.lit(4)), F.lit(" \t\n\x0B\f\r"))), F.lit(place))
 
-    ``client``, ``ts`` and ``uri`` are null for rejected lines.  Tokens and the
+
+def access_fields(line: Column, toks: Column) -> dict[str, Column]:
+    """The typed fields of a valid line besides client, time and URL.
+
+    Failed requests write ``-`` and ``-1`` where the backend would have answered; those are null.
+    """
+    return {
+        "balancer": _text(_token(toks, 1)),
+        "client_port": _number(F.get(F.split(_token(toks, CLIENT_TOKEN), ":"), F.lit(1)), "int"),
+        "backend": _text(_token(toks, 3)),
+        "request_s": _number(_token(toks, 4), "double"),
+        "backend_s": _number(_token(toks, 5), "double"),
+        "response_s": _number(_token(toks, 6), "double"),
+        "lb_status": _number(_token(toks, 7), "int"),
+        "backend_status": _number(_token(toks, 8), "int"),
+        "received_bytes": _number(_token(toks, 9), "bigint"),
+        "sent_bytes": _number(_token(toks, 10), "bigint"),
+        "method": _text(F.regexp_replace(_token(toks, 11), '^"', "")),
+        "protocol": _text(F.regexp_replace(_token(toks, 13), r'"\z', "")),
+        "user_agent": _text(user_agent(line)),
+        "tls_cipher": _text(_after_agent(line, 0)),
+        "tls_version": _text(_after_agent(line, 1)),
+    }
+
+
+def parse_lines(df: DataFrame, line: str = "line", more: Iterable[str] = ()) -> DataFrame:
+    """Append ``client, ts, uri, reject_reason`` to a DataFrame of raw lines, and ``more`` of :func:`access_fields`.
+
+    All but ``reject_reason`` are null for rejected lines.  Tokens and the
     time are projected once and the fields come out of a generator, so the
     optimizer neither copies the split into every expression that uses it nor
     into filters on the result.
@@ -111,11 +143,13 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     timed = toks.select(*cols, "_toks", parse_time(_token(F.col("_toks"), TS_TOKEN)).alias("_ts"))
     judged = timed.select(*cols, "_toks", "_ts", reject_reason(F.col("_toks"), F.col("_ts")).alias("reject_reason"))
     ok = F.col("reject_reason").isNull()
+    typed = access_fields(F.col(line), F.col("_toks"))
     fields = F.struct(
         F.when(ok, F.substring_index(_token(F.col("_toks"), CLIENT_TOKEN), ":", 1)).alias("client"),
         F.when(ok, F.col("_ts")).alias("ts"),
         F.when(ok, _token(F.col("_toks"), URI_TOKEN)).alias("uri"),
-        F.col("reject_reason").alias("reject_reason"))
+        F.col("reject_reason").alias("reject_reason"),
+        *(F.when(ok, typed[name]).alias(name) for name in more))
     # The one-row generator is a barrier: filters on the parsed fields stay
     # above it instead of being pushed down with a copy of the split inlined.
     return judged.select(*cols, F.inline(F.array(fields)))

@@ -16,11 +16,16 @@ Sessions are anchored sessions with W = 900 s unless a job says otherwise.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstream.operators import access as AC
 from clickstream.operators import approx as A
 from clickstream.operators import backend as BK
+from clickstream.operators import baskets as B
+from clickstream.operators import crawlers as CR
 from clickstream.operators import forecast as FC
 from clickstream.operators import load as L
 from clickstream.operators import metrics as M
@@ -29,7 +34,7 @@ from clickstream.operators import quality as Q
 from clickstream.operators.sessions import anchored_sessions, gap_sessions
 from clickstream.plans import traffic as T
 from clickstream.plans.session_store import ANCHORED, GAP, SessionStore, merge_by_received_at
-from clickstream.runtime import scratch_path
+from clickstream.runtime import scratch_path, written_once
 from clickstream.streaming import log_stream as LS
 from clickstream.streaming import session_stream as SS
 from clickstream.sinks.writers import parquet_sink, read_text_report, write_parquet, write_text_reports
@@ -89,6 +94,23 @@ def log_ingest_with_quarantine(spark: SparkSession, tables_dir: str, out_dir: st
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def access_log_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every valid log line as one row of typed fields, written as Parquet by UTC date."""
+    return AC.write_access_table(_log_hits(spark, tables_dir, AC.ACCESS_COLUMNS), out_dir or scratch_path(spark, "access-log"))
+
+
+def shareable_hits_export(spark: SparkSession, tables_dir: str, key: str | bytes | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the log's hits for people who may see neither client addresses nor URL parameters.
+
+    The same ``key`` gives a client the same visitor in every export.  Without one, a random
+    key is used for this export and forgotten.
+    """
+    key = secrets.token_bytes(32) if key is None else key.encode() if isinstance(key, str) else key
+    if not key:
+        raise ValueError("an empty key would protect nothing")
+    return parquet_sink(AC.shareable_hits(_log_hits(spark, tables_dir), key), out_dir or scratch_path(spark, "shareable-hits"))
+
+
 # -- sessions and their metrics ---------------------------------------------
 
 def sessionize(spark: SparkSession, tables_dir: str, window_s: int = WINDOW_S) -> DataFrame:
@@ -202,9 +224,23 @@ def session_counts_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.numbered_hit_counts(_app_sizes(spark, tables_dir))
 
 
-def session_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per landing page, how many sessions go on to the cart and the checkout."""
-    return P.funnel_by_entry(P.session_funnel(_app_sessions(spark, tables_dir)))
+def first_session_counts(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of :func:`session_counts_listing`, without numbering the rest."""
+    return M.first_hit_counts(_app_sizes(spark, tables_dir), n)
+
+
+def session_conversion_funnel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per landing page, how many sessions go on to the cart and the checkout.
+
+    The sessions behind the figures are written to ``out_dir``, one row each.
+    """
+    sessions = parquet_sink(P.session_funnel(_app_sessions(spark, tables_dir)), out_dir or scratch_path(spark, "funnel"))
+    return P.funnel_by_entry(sessions)
+
+
+def pages_visited_together(spark: SparkSession, tables_dir: str, min_share: str = "0.001") -> DataFrame:
+    """Pairs of pages visited in the same session, and how much more often than by chance."""
+    return B.pages_visited_together(_app_sessions(spark, tables_dir), min_share)
 
 
 def session_exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,7 +264,8 @@ def url_transition_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def traffic_report(spark: SparkSession, tables_dir: str, window_s: int = WINDOW_S,
                    out_dir: str | None = None) -> DataFrame:
     """The four traffic outputs from the stored balancer log."""
-    return T.traffic_report(_log_hits(spark, tables_dir), window_s, out_dir or scratch_path(spark, "report"))
+    hits = written_once(_log_hits(spark, tables_dir), "parsed-hits")
+    return T.traffic_report(hits, window_s, out_dir or scratch_path(spark, "report"))
 
 
 def traffic_report_from_hits(spark: SparkSession, tables_dir: str, window_s: int = WINDOW_S,
@@ -311,6 +348,11 @@ def client_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.client_first_last_seen(_log_hits(spark, tables_dir, ("client", "ts")))
 
 
+def crawler_traffic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of requests and sessions per hour that comes from crawlers."""
+    return CR.crawler_traffic_share(written_once(_log_hits(spark, tables_dir, ("client", "ts", "user_agent")), "agents"), WINDOW_S)
+
+
 def hot_clients(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return L.hot_clients(_log_hits(spark, tables_dir, ("client",)), n)
 
@@ -463,14 +505,9 @@ def client_engagement_clusters(spark: SparkSession, tables_dir: str) -> DataFram
 
 # -- balancer status and latency ----------------------------------------------------
 
-def _kept_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = logs.parsed_table_lines(spark, tables_dir)
-    return parsed.where(F.col("reject_reason").isNull()).select("log_file", "line_no", "ts", "line").distinct()
-
-
 def status_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return BK.status_code_counts(BK.with_backend_fields(_kept_lines(spark, tables_dir)))
+    return BK.status_code_counts(_log_hits(spark, tables_dir, ("ts", "lb_status", "backend_status")))
 
 
 def backend_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return BK.backend_latency_quantiles(BK.with_backend_fields(_kept_lines(spark, tables_dir)))
+    return BK.backend_latency_quantiles(_log_hits(spark, tables_dir, ("ts", "backend_s")))

@@ -7,17 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstream.functions.logline import backend_fields
 from clickstream.operators.load import HOUR_US, utc_floor
 
 LATENCY_QUANTILES = (0.5, 0.9, 0.99)
 
 
-def with_backend_fields(kept_lines: DataFrame) -> DataFrame:
-    """Kept lines (``ts, line``) with status codes and backend seconds added."""
-    return kept_lines.select("*", *backend_fields(F.col("line")))
-
-
 def status_code_counts(lines: DataFrame) -> DataFrame:
     """Per UTC hour and balancer status class (2xx .. 5xx): requests and backend failures."""
     klass = F.concat((F.col("lb_status") / 100).cast("int").cast("string"), F.lit("xx"))
@@ -28,9 +22,9 @@ def status_code_counts(lines: DataFrame) -> DataFrame:
 
 def backend_latency_quantiles(lines: DataFrame, quantiles=LATENCY_QUANTILES, accuracy: int = 10_000) -> DataFrame:
     """Per UTC hour: approximate backend-time quantiles (seconds) over requests that reached a backend."""
-    timed = lines.where(F.col("backend_seconds").isNotNull())
+    timed = lines.where(F.col("backend_s").isNotNull())
     agg = timed.groupBy(utc_floor(F.col("ts"), HOUR_US).alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.percentile_approx("backend_seconds", list(quantiles), accuracy).alias("_q"))
+        F.percentile_approx("backend_s", list(quantiles), accuracy).alias("_q"))
     return agg.select("hour", "requests", *[F.get(F.col("_q"), F.lit(i)).alias(f"p{int(q * 100)}_seconds")
                                             for i, q in enumerate(quantiles)])

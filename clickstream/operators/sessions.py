@@ -221,15 +221,26 @@ def anchored_sessions(hits: DataFrame, window_s: int = 900, *, chunk_s: int = 36
     with a null client or time are not hits and must be removed first.
     Results do not depend on row order, partitioning or the tuning knobs.
     """
+    return _attach(hits, _session_times(hits, window_s, chunk_s, fine_chunk_s, hot_rows, max_fold_rows, max_fold_sessions))
+
+
+def session_starts(hits: DataFrame, window_s: int = 900) -> DataFrame:
+    """``client, session_start`` of every anchored session, for figures that need no hits."""
+    starts = _session_times(hits, window_s).select("client", "session_start").distinct()
+    return starts.select("client", F.timestamp_micros("session_start").alias("session_start"))
+
+
+def _session_times(hits: DataFrame, window_s: int, chunk_s: int = 3600, fine_chunk_s: int = 60, hot_rows: int = DEFAULT_HOT_ROWS,
+                   max_fold_rows: int = DEFAULT_MAX_FOLD_ROWS, max_fold_sessions: int = DEFAULT_MAX_FOLD_SESSIONS) -> DataFrame:
+    """``client, t, session_start`` (microseconds) for the distinct times of ``hits``."""
     window_us = window_micros(window_s)
     ensure_checkpoint_dir(hits.sparkSession)
     # Written once, because several jobs read the times.  Nothing is cached: Spark would
     # reuse a cached plan for the same folder after new files have landed there.
     times = distinct_times(hits).checkpoint()
     chunking = chunking_for(times, chunk_s, fine_chunk_s, hot_rows)
-    labelled = anchored_session_times(times, window_us, chunk_us=chunking,
-                                      max_fold_rows=max_fold_rows, max_fold_sessions=max_fold_sessions)
-    return _attach(hits, labelled)
+    return anchored_session_times(times, window_us, chunk_us=chunking,
+                                  max_fold_rows=max_fold_rows, max_fold_sessions=max_fold_sessions)
 
 
 def _attach(hits: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from clickstream.functions.report import (AVG_DURATION_REPORT, UNIQUE_URL_REPORT
                                           unique_url_line)
 from clickstream.operators import metrics as M
 from clickstream.operators.sessions import anchored_sessions, gap_sessions, window_micros
+from clickstream.runtime import written_once
 from clickstream.sinks.writers import write_parquet, write_text_reports
 from clickstream.sources.logs import kept_hits, read_log_files
 
@@ -96,11 +97,11 @@ def traffic_report(hits: DataFrame, window_s: int = 900, out_dir: str | None = N
 
 
 def traffic_report_from_logs(spark: SparkSession, paths: str | Iterable[str], window_s: int = 900,
-                             out_dir: str | None = None, root: str | None = None) -> DataFrame:
+                             out_dir: str | None = None) -> DataFrame:
     """The report straight from delivered log files (plain or gzipped)."""
     window_micros(window_s)
-    lines = read_log_files(spark, paths, root=root).withColumnRenamed("value", "line")
-    return traffic_report(kept_hits(lines), window_s, out_dir)
+    lines = read_log_files(spark, paths, numbered=False)
+    return traffic_report(written_once(kept_hits(lines, "value"), "parsed-hits"), window_s, out_dir)
 
 
 def events_summary(hits: DataFrame, window_s: int) -> DataFrame:

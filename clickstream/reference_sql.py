@@ -10,7 +10,7 @@ by a recursive query that adds one session per client per step.
 from __future__ import annotations
 
 # Positions once, tokens, and the four validity rules.
-_PARSED_LINES = r"""
+PARSED_LINES = r"""
 lines AS (
   SELECT DISTINCT ON (log_file, line_no) log_file, line_no, line FROM lb_access_log
 ), tok AS (
@@ -35,43 +35,43 @@ lines AS (
   SELECT log_file, line_no, client, ts, uri FROM parsed WHERE reject_reason IS NULL
 )"""
 
-LOG_INGEST_SQL = "WITH" + _PARSED_LINES + "\nSELECT log_file, line_no, client, ts, uri FROM kept"
+LOG_INGEST_SQL = "WITH" + PARSED_LINES + "\nSELECT log_file, line_no, client, ts, uri FROM kept"
 
-MALFORMED_LINE_FILTER_SQL = ("WITH" + _PARSED_LINES +
+MALFORMED_LINE_FILTER_SQL = ("WITH" + PARSED_LINES +
                              "\nSELECT log_file, line_no, line, reject_reason FROM parsed WHERE reject_reason IS NOT NULL")
 
-REJECT_REASON_COUNTS_SQL = "WITH" + _PARSED_LINES + """
+REJECT_REASON_COUNTS_SQL = "WITH" + PARSED_LINES + """
 , outcomes(outcome) AS (VALUES ('kept'), ('too_few_tokens'), ('bad_timestamp'), ('bad_zone'), ('bad_client'))
 SELECT o.outcome, count(p.line_no)::BIGINT AS lines
 FROM outcomes o LEFT JOIN parsed p ON coalesce(p.reject_reason, 'kept') = o.outcome
 GROUP BY o.outcome"""
 
-REQUESTS_PER_MINUTE_SQL = "WITH" + _PARSED_LINES + """
+REQUESTS_PER_MINUTE_SQL = "WITH" + PARSED_LINES + """
 SELECT date_trunc('minute', ts) AS minute, count(*)::BIGINT AS requests, count(DISTINCT client)::BIGINT AS clients
 FROM kept GROUP BY 1"""
 
-REQUESTS_PER_SECOND_SQL = "WITH" + _PARSED_LINES + """
+REQUESTS_PER_SECOND_SQL = "WITH" + PARSED_LINES + """
 SELECT date_trunc('second', ts) AS second, count(*)::BIGINT AS requests FROM kept GROUP BY 1"""
 
-URL_HIT_COUNTS_SQL = "WITH" + _PARSED_LINES + """
+URL_HIT_COUNTS_SQL = "WITH" + PARSED_LINES + """
 SELECT uri, count(*)::BIGINT AS hits, count(DISTINCT client)::BIGINT AS clients FROM kept GROUP BY uri"""
 
-CLIENT_FIRST_LAST_SEEN_SQL = "WITH" + _PARSED_LINES + """
+CLIENT_FIRST_LAST_SEEN_SQL = "WITH" + PARSED_LINES + """
 SELECT client, min(ts) AS first_ts, max(ts) AS last_ts, count(*)::BIGINT AS hits FROM kept GROUP BY client"""
 
-HOT_CLIENTS_SQL = "WITH" + _PARSED_LINES + """
+HOT_CLIENTS_SQL = "WITH" + PARSED_LINES + """
 , per AS (SELECT client, count(*)::BIGINT AS hits FROM kept GROUP BY client)
 SELECT CAST(row_number() OVER (ORDER BY hits DESC, client) AS INTEGER) AS rank, client, hits,
        hits / (SELECT count(*) FROM kept)::DOUBLE AS share
 FROM per ORDER BY rank LIMIT 20"""
 
-TOP_URLS_SQL = "WITH" + _PARSED_LINES + """
+TOP_URLS_SQL = "WITH" + PARSED_LINES + """
 , per AS (SELECT uri, count(*)::BIGINT AS hits FROM kept GROUP BY uri)
 SELECT CAST(row_number() OVER (ORDER BY hits DESC, uri) AS INTEGER) AS rank, uri, hits
 FROM per ORDER BY rank LIMIT 20"""
 
 # Anchored sessions of the exported hits, W = 900 s, by recursion.
-_ANCHORED_APP_SESSIONS = """
+ANCHORED_APP_SESSIONS = """
 hits AS (
   SELECT client, ts, uri, epoch_us(ts) AS t FROM page_hits
   WHERE client IS NOT NULL AND ts IS NOT NULL AND uri IS NOT NULL
@@ -91,19 +91,19 @@ hits AS (
   FROM per_uri GROUP BY client, s
 )"""
 
-SESSIONIZE_SQL = ("WITH RECURSIVE" + _ANCHORED_APP_SESSIONS +
+SESSIONIZE_SQL = ("WITH RECURSIVE" + ANCHORED_APP_SESSIONS +
                   "\nSELECT client, ts, uri, timezone('UTC', make_timestamp(s)) AS session_start FROM sessioned")
 
-SESSION_TABLE_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+SESSION_TABLE_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT client, session_start, session_end, hit_count, duration_us, once_only_urls, distinct_urls FROM facts"""
 
-SESSION_HIT_COUNTS_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+SESSION_HIT_COUNTS_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT client, session_start, hit_count FROM facts"""
 
-SESSION_COUNTS_LISTING_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+SESSION_COUNTS_LISTING_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT row_number() OVER (ORDER BY client, session_start) AS row_no, client, session_start, hit_count FROM facts"""
 
-SESSION_CONVERSION_FUNNEL_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+SESSION_CONVERSION_FUNNEL_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 , pages AS (
   SELECT client, s, t, uri, lower(rtrim(regexp_extract(uri, '^[^?#]*'), '/')) AS path FROM sessioned
 ), per_session AS (
@@ -114,42 +114,42 @@ SELECT uri, count(*) AS sessions, count(*) FILTER (cart) AS cart_sessions, count
        count(*) FILTER (cart AND checkout) AS both_sessions
 FROM per_session GROUP BY uri"""
 
-SESSION_DURATIONS_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+SESSION_DURATIONS_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT client, session_start, hit_count, duration_us FROM facts WHERE hit_count >= 2"""
 
-SESSION_UNIQUE_URLS_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+SESSION_UNIQUE_URLS_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT client, session_start, once_only_urls FROM facts"""
 
-DISTINCT_URLS_PER_SESSION_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+DISTINCT_URLS_PER_SESSION_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT client, session_start, distinct_urls FROM facts"""
 
-UNIQUE_URL_SUMMARY_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+UNIQUE_URL_SUMMARY_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT coalesce(sum(once_only_urls), 0)::BIGINT AS once_only_urls, count(*)::BIGINT AS sessions,
        CASE WHEN count(*) > 0 THEN sum(once_only_urls) / count(*)::DOUBLE END AS avg_unique_per_session
 FROM facts"""
 
-DISTINCT_URL_SUMMARY_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+DISTINCT_URL_SUMMARY_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT coalesce(sum(distinct_urls), 0)::BIGINT AS distinct_urls, count(*)::BIGINT AS sessions,
        CASE WHEN count(*) > 0 THEN sum(distinct_urls) / count(*)::DOUBLE END AS avg_distinct_per_session
 FROM facts"""
 
-AVG_SESSION_TIME_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+AVG_SESSION_TIME_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT count(*)::BIGINT AS multi_hit_sessions, coalesce(sum(hit_count), 0)::BIGINT AS hits,
        coalesce(sum(duration_us), 0)::BIGINT AS total_duration_us,
        CASE WHEN count(*) > 0 THEN sum(duration_us) / sum(hit_count)::DOUBLE / 1e6 END AS seconds_per_hit
 FROM facts WHERE hit_count >= 2"""
 
-MEAN_SESSION_DURATION_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+MEAN_SESSION_DURATION_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT count(*)::BIGINT AS multi_hit_sessions,
        CASE WHEN count(*) > 0 THEN sum(duration_us) / count(*)::DOUBLE / 1e6 END AS mean_duration_s
 FROM facts WHERE hit_count >= 2"""
 
-CLIENT_ENGAGEMENT_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+CLIENT_ENGAGEMENT_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT client, count(*)::BIGINT AS session_count, sum(duration_us)::BIGINT AS total_duration_us,
        sum(duration_us) / count(*)::DOUBLE / 1e6 AS avg_duration_s
 FROM facts WHERE hit_count >= 2 GROUP BY client"""
 
-ENGAGED_CLIENTS_RANKED_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+ENGAGED_CLIENTS_RANKED_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 , eng AS (
   SELECT client, count(*)::BIGINT AS session_count, sum(duration_us)::BIGINT AS total_duration_us
   FROM facts WHERE hit_count >= 2 GROUP BY client
@@ -162,31 +162,31 @@ FROM eng"""
 TOP_N_SQL = ("SELECT rank, client, avg_duration_s FROM (" + ENGAGED_CLIENTS_RANKED_SQL +
              ") WHERE rank <= 20")
 
-LONGEST_SESSION_PER_CLIENT_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+LONGEST_SESSION_PER_CLIENT_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT client, max(duration_us)::BIGINT AS max_duration_us, arg_min(session_start, (-duration_us, session_start)) AS longest_session_start
 FROM facts WHERE hit_count >= 2 GROUP BY client"""
 
-SESSION_SIZE_HISTOGRAM_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+SESSION_SIZE_HISTOGRAM_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT hit_count, count(*)::BIGINT AS sessions FROM facts GROUP BY hit_count"""
 
-SESSION_DURATION_HISTOGRAM_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+SESSION_DURATION_HISTOGRAM_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT (60 * (duration_us // 60000000))::BIGINT AS bucket_start_s, count(*)::BIGINT AS sessions
 FROM facts WHERE hit_count >= 2 GROUP BY 1"""
 
-HOURLY_SESSION_STARTS_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+HOURLY_SESSION_STARTS_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT date_trunc('hour', session_start) AS hour, count(*)::BIGINT AS sessions,
        count(*) FILTER (WHERE hit_count >= 2)::BIGINT AS multi_hit_sessions, sum(hit_count)::BIGINT AS hits
 FROM facts GROUP BY 1"""
 
-SESSION_ENTRY_PAGES_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+SESSION_ENTRY_PAGES_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 , entry AS (SELECT client, s, arg_min(uri, (t, uri)) AS uri FROM sessioned GROUP BY client, s)
 SELECT uri, count(*)::BIGINT AS sessions FROM entry GROUP BY uri"""
 
-SESSION_EXIT_PAGES_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+SESSION_EXIT_PAGES_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 , exit AS (SELECT client, s, arg_min(uri, (-t, uri)) AS uri FROM sessioned GROUP BY client, s)
 SELECT uri, count(*)::BIGINT AS sessions FROM exit GROUP BY uri"""
 
-URL_TRANSITIONS_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+URL_TRANSITIONS_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 , ordered AS (
   SELECT uri AS from_uri, lead(uri) OVER (PARTITION BY client, s ORDER BY t, uri) AS to_uri FROM sessioned
 )
@@ -279,35 +279,35 @@ WITH c AS (
 SELECT canonical, count(DISTINCT client)::BIGINT AS spellings, count(*)::BIGINT AS rows
 FROM c GROUP BY canonical HAVING count(DISTINCT client) >= 2"""
 
-SOURCE_RECONCILIATION_HOURLY_SQL = "WITH" + _PARSED_LINES + """
+SOURCE_RECONCILIATION_HOURLY_SQL = "WITH" + PARSED_LINES + """
 , l AS (SELECT date_trunc('hour', ts) AS hour, count(*) AS n FROM kept GROUP BY 1),
 a AS (SELECT date_trunc('hour', ts) AS hour, count(*) AS n FROM page_hits
       WHERE client IS NOT NULL AND ts IS NOT NULL AND uri IS NOT NULL GROUP BY 1)
 SELECT coalesce(l.hour, a.hour) AS hour, coalesce(l.n, 0)::BIGINT AS log_hits, coalesce(a.n, 0)::BIGINT AS app_hits
 FROM l FULL OUTER JOIN a ON l.hour = a.hour"""
 
-LATE_LOG_LINES_SQL = "WITH" + _PARSED_LINES + """
+LATE_LOG_LINES_SQL = "WITH" + PARSED_LINES + """
 , m AS (SELECT log_file, min(interval_start) AS interval_start FROM lb_log_files GROUP BY log_file)
 SELECT k.log_file, k.line_no, k.ts, m.interval_start, (epoch_us(m.interval_start) - epoch_us(k.ts))::BIGINT AS lateness_us
 FROM kept k JOIN m ON k.log_file = m.log_file WHERE k.ts < m.interval_start"""
 
-STATUS_CODE_COUNTS_SQL = "WITH" + _PARSED_LINES + """
+STATUS_CODE_COUNTS_SQL = "WITH" + PARSED_LINES + """
 , k AS (SELECT p.ts, t[8] AS lb, t[9] AS backend FROM parsed p JOIN tok USING (log_file, line_no)
         WHERE p.reject_reason IS NULL)
 SELECT date_trunc('hour', ts) AS hour, CAST(TRY_CAST(lb AS INTEGER) // 100 AS VARCHAR) || 'xx' AS status_class,
        count(*)::BIGINT AS requests, count(*) FILTER (WHERE TRY_CAST(backend AS INTEGER) IS NULL)::BIGINT AS no_backend_response
 FROM k GROUP BY ALL"""
 
-STREAMING_SESSIONS_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+STREAMING_SESSIONS_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT client, session_start, session_end, hit_count, duration_us, once_only_urls FROM facts"""
 
-INCREMENTAL_LOG_INGEST_SQL = "WITH" + _PARSED_LINES + """
+INCREMENTAL_LOG_INGEST_SQL = "WITH" + PARSED_LINES + """
 , first_delivery AS (
   SELECT log_file, arg_min(delivery_id, (delivered_at, delivery_id)) AS delivery_id FROM lb_log_files GROUP BY log_file
 )
 SELECT k.log_file, k.line_no, k.client, k.ts, k.uri, f.delivery_id FROM kept k JOIN first_delivery f USING (log_file)"""
 
-CONCURRENT_SESSIONS_PER_MINUTE_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+CONCURRENT_SESSIONS_PER_MINUTE_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 , minutes AS (
   SELECT unnest(generate_series(date_trunc('minute', session_start), date_trunc('minute', session_end),
                                 INTERVAL 1 MINUTE)) AS minute
@@ -315,13 +315,13 @@ CONCURRENT_SESSIONS_PER_MINUTE_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS +
 )
 SELECT minute, count(*)::BIGINT AS active_sessions FROM minutes GROUP BY minute"""
 
-ENTRY_PAGE_BOUNCE_RATE_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+ENTRY_PAGE_BOUNCE_RATE_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 , entry AS (SELECT client, s, arg_min(uri, (t, uri)) AS uri, count(*) AS n FROM sessioned GROUP BY client, s)
 SELECT uri, count(*)::BIGINT AS sessions, count(*) FILTER (WHERE n = 1)::BIGINT AS bounces,
        count(*) FILTER (WHERE n = 1) / count(*)::DOUBLE AS bounce_rate
 FROM entry GROUP BY uri"""
 
-CLIENT_SESSION_PROFILE_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+CLIENT_SESSION_PROFILE_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 SELECT client, sum(hit_count)::BIGINT AS hits, count(*)::BIGINT AS sessions,
        count(*) FILTER (WHERE hit_count >= 2)::BIGINT AS multi_hit_sessions,
        sum(once_only_urls)::BIGINT AS once_only_urls, min(session_start) AS first_ts, max(session_end) AS last_ts,
@@ -330,7 +330,7 @@ SELECT client, sum(hit_count)::BIGINT AS hits, count(*)::BIGINT AS sessions,
          / nullif(count(*) FILTER (WHERE hit_count >= 2), 0)::DOUBLE / 1e6 AS avg_duration_s
 FROM facts GROUP BY client"""
 
-LONGEST_SESSIONS_RANKED_SQL = "WITH RECURSIVE" + _ANCHORED_APP_SESSIONS + """
+LONGEST_SESSIONS_RANKED_SQL = "WITH RECURSIVE" + ANCHORED_APP_SESSIONS + """
 , per AS (SELECT client, max(duration_us) AS m FROM facts WHERE hit_count >= 2 GROUP BY client)
 SELECT CAST(row_number() OVER (ORDER BY m DESC, client) AS INTEGER) AS rank, client, m / 1e6 AS max_duration_s
 FROM per ORDER BY rank LIMIT 20"""

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs rely on.  UTC keeps timestamp truncation (minutes, hours,
 #: days) independent of where the cluster runs; results are also written so that
@@ -74,3 +74,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/clickstream-{name}-{uuid.uuid4().hex[:12]}"
 
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to shared scratch space and read back, so that what it took isn't done again by each reader."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -21,37 +21,49 @@ from clickstream.functions.logline import parse_lines
 from clickstream.sources.tables import ACCESS_LOG, read_table
 
 
-def read_log_files(spark: SparkSession, paths: str | Iterable[str], root: str | None = None) -> DataFrame:
-    """Read delivered log files as text: ``log_file, line_no, value``.
+#: Lines of a file that share a join key while lines are numbered, as a power of two.
+STRETCH_BITS = 16
+
+
+def read_log_files(spark: SparkSession, paths: str | Iterable[str], root: str | None = None, numbered: bool = True) -> DataFrame:
+    """Read delivered log files as text: ``log_file, line_no, value``, or ``log_file, value`` if not ``numbered``.
 
     ``paths`` may name files, folders or globs; ``.gz`` files are decompressed
     by Spark's codec support.  Lines are split on ``\\n`` only, so a ``\\r``
     before it stays in the value, and blank lines are rows.  ``line_no`` is the
-    1-based position in the file: rows are ordered by the start of the file
-    split they came from and then by read order inside the split, which is the
-    file order even when a large plain file is read as several splits.
+    1-based position in the file, also when a large plain file is read as several splits.
     ``log_file`` is the file's path, relative to ``root`` when given.
-
-    Numbering takes one window per file, which shuffles lines by file.  Jobs
-    that never use ``line_no`` (the traffic report, for one) have that window
-    pruned by the optimizer, so they read the files with no shuffle.
     """
     if isinstance(paths, str):
         paths = [paths]
-    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(list(paths))
-                .select(F.col("_metadata.file_path").alias("_path"),
-                        F.col("_metadata.file_block_start").alias("_block"),
-                        F.monotonically_increasing_id().alias("_pos"),
-                        "value"))
-    # One file per window partition: a file is bounded (one node, one hour), and
-    # a gzipped file is read by a single task anyway.
-    w = Window.partitionBy("_path").orderBy("_block", "_pos")
-    numbered = raw.select("_path", F.row_number().over(w).cast("int").alias("line_no"), "value")
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(list(paths))
+                  .select(F.col("_metadata.file_path").alias("_path"),
+                          F.col("_metadata.file_block_start").alias("_block"),
+                          F.monotonically_increasing_id().alias("_pos"),
+                          "value"))
     name = F.col("_path")
     if root is not None:
         prefix = root.rstrip("/") + "/"
         name = F.regexp_replace(name, "^(file:)?/*" + _regex_escape(prefix.lstrip("/")), "")
-    return numbered.select(name.alias("log_file"), "line_no", "value")
+    if not numbered:
+        return lines.select(name.alias("log_file"), "value")
+    return _with_line_numbers(lines).select(name.alias("log_file"), "line_no", "value")
+
+
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` from the lines counted per stretch of a file split and the sum of the stretches before it.
+
+    A task reads a split from its start to its end, so positions within a stretch follow each
+    other.  Stretches have a bounded number of lines: no task holds a whole file, and only one
+    row per stretch is sorted by file.
+    """
+    stretch = F.shiftright(F.col("_pos").bitwiseAND((1 << 33) - 1), STRETCH_BITS)
+    placed = lines.withColumn("_stretch", stretch)
+    key = ["_path", "_block", "_stretch"]
+    earlier = Window.partitionBy("_path").orderBy("_block", "_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(*key).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .select(*key, (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift")))
+    return placed.join(starts, key).withColumn("line_no", (F.col("_pos") + F.col("_shift")).cast("int"))
 
 
 def _regex_escape(text: str) -> str:
@@ -81,9 +93,8 @@ def ingest(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def kept_hits(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Lines that pass validation, as ``log_file, line_no, client, ts, uri``."""
-    parsed = parse_lines(lines, line)
-    return parsed.where(F.col("reject_reason").isNull()).select("log_file", "line_no", "client", "ts", "uri")
+    """Lines that pass validation, as ``client, ts, uri``."""
+    return parse_lines(lines, line).where(F.col("reject_reason").isNull()).select("client", "ts", "uri")
 
 
 def rejected_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -107,10 +118,13 @@ def spread_positions(df: DataFrame) -> DataFrame:
     return df
 
 
-def parsed_table_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored row parsed, copies included: ``log_file, line_no, line, client, ts, uri, reject_reason``."""
+def parsed_table_lines(spark: SparkSession, tables_dir: str, more: Iterable[str] = ()) -> DataFrame:
+    """Every stored row parsed, copies included: ``log_file, line_no, line, client, ts, uri, reject_reason``.
+
+    ``more`` names further fields of the access log.
+    """
     raw = read_table(spark, tables_dir, ACCESS_LOG).select("log_file", "line_no", "line")
-    return parse_lines(spread_positions(raw))
+    return parse_lines(spread_positions(raw), more=more)
 
 
 def log_hits(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ("client", "ts", "uri")) -> DataFrame:
@@ -120,8 +134,9 @@ def log_hits(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ("
     caller needs before ``distinct`` drops the copies of redelivered files, so
     the shuffle carries those columns only, not the raw line.  Copies are
     identical in every column, so this keeps exactly one row per position.
+    ``columns`` may name any field of the access log.
     """
-    parsed = parsed_table_lines(spark, tables_dir)
+    parsed = parsed_table_lines(spark, tables_dir, [c for c in columns if c not in ("client", "ts", "uri")])
     kept = parsed.where(F.col("reject_reason").isNull())
     return kept.select("log_file", "line_no", *columns).distinct()
 

@@ -7,9 +7,18 @@ import os
 import pytest
 
 from clickstream import jobs
+from clickstream.operators.access import ACCESS_LOG_TABLE_SQL
+from clickstream.operators.baskets import PAGES_VISITED_TOGETHER_SQL
+from clickstream.operators.crawlers import CRAWLER_TRAFFIC_SHARE_SQL
 from clickstream.reference_sql import BY_QUERY
 from tests.conftest import assert_same_rows, duck
 
+BY_QUERY = {
+    **BY_QUERY,
+    "access_log_table": ACCESS_LOG_TABLE_SQL,
+    "pages_visited_together": PAGES_VISITED_TOGETHER_SQL,
+    "crawler_traffic_share": CRAWLER_TRAFFIC_SHARE_SQL,
+}
 FUNCTIONS = {name: getattr(jobs, name) for name in BY_QUERY if hasattr(jobs, name)}
 FUNCTIONS["parquet_sink"] = jobs.parquet_sink_job
 

@@ -77,3 +77,37 @@ def test_quarantine_split_covers_every_position_once(spark, root):
     positions = spark.read.parquet(os.path.join(tables, "lb_access_log.parquet")).select("log_file", "line_no").distinct()
     both = hits.select("log_file", "line_no").unionByName(quarantine.select("log_file", "line_no"))
     assert both.count() == both.distinct().count() == positions.count()
+
+
+def test_summary_reports_are_written_and_replaced(spark, root, tmp_path):
+    tables, out = os.path.join(root, "sf0.001"), str(tmp_path)
+    for name in ("UniqueUrl", "AvgDuration"):
+        spark.createDataFrame([("left from an earlier run",)], "line string").write.text(f"{out}/{name}")
+    rows = {r.report: r.line for r in jobs.summary_report_sink(spark, tables, out).collect()}
+    facts = jobs._app_facts(spark, tables).collect()
+    urls, sessions = sum(f.once_only_urls for f in facts), len(facts)
+    multi = [f for f in facts if f.hit_count > 1]
+    seconds = sum(f.duration_us for f in multi) / sum(f.hit_count for f in multi) / 1e6
+    assert rows == {"UniqueUrl": f"{urls} {sessions} => avg unique per session {urls / sessions:.4f}", "AvgDuration": f"{seconds:.6f} seconds"}
+    assert {name: read_text_report(spark, out, name) for name in rows} == {name: [line] for name, line in rows.items()}
+
+
+def test_summary_reports_without_hits(spark, tmp_path):
+    spark.createDataFrame([], "client string, ts timestamp, uri string").write.parquet(f"{tmp_path}/page_hits.parquet")
+    rows = jobs.summary_report_sink(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert [tuple(r) for r in rows] == [("UniqueUrl", "Not enough data"), ("AvgDuration", "Not enough data")]
+
+
+def test_first_session_counts_are_those_of_the_listing(spark, root):
+    tables = os.path.join(root, "odd")
+    listing = sorted(jobs.session_counts_listing(spark, tables).collect())
+    assert sorted(jobs.first_session_counts(spark, tables).collect()) == listing[:20]
+    assert sorted(jobs.first_session_counts(spark, tables, 3).collect()) == listing[:3]
+
+
+def test_funnel_writes_its_sessions(spark, root, tmp_path):
+    tables = os.path.join(root, "odd")
+    jobs.session_conversion_funnel(spark, tables, str(tmp_path / "funnel"))
+    written = spark.read.parquet(str(tmp_path / "funnel"))
+    assert written.columns == ["client", "session_start", "entry_uri", "reached_cart", "reached_checkout"]
+    assert_same_rows(written.select("client", "session_start").collect(), jobs._app_facts(spark, tables).select("client", "session_start").collect())
