@@ -38,7 +38,7 @@ from pyspark.sql.types import StringType
 #: How the public 50k rank files expect text to be cut before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts are gathered into blocks of about this many characters.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 1_000_000
 _FIRST_SYMBOL = 0x10000
 
 
