@@ -6,10 +6,11 @@ vector over hashed words; the document frequencies come from the whole corpus.
 1. A truncated SVD of passages spans a latent space.  It is computed by randomised
    power iteration, whose matrix products are sums over Spark partitions.  It is
    fitted on all benchmark passages and a bounded sample of documents, with as many
-   dimensions as it takes to keep the benchmark passages' length.
+   dimensions as it takes to keep the benchmark passages' length, ``DIMENSIONS`` at most.
 2. Every passage of every document is compared with the benchmark by cosine in that
-   space.  Passages whose words lie mostly outside the benchmark's cannot reach the
-   threshold and are skipped before the projection.
+   space.  Where a stretch of a document lacks so many words of every item that none could
+   pass the last step, its passages are skipped before the projection; so are those whose
+   words lie mostly outside the benchmark's.
 3. Passages that hold enough of a benchmark passage's own words are candidates whatever
    else they hold.  An item that many documents have is made of light words, and a few
    rare words around it would otherwise outweigh it.
@@ -17,7 +18,7 @@ vector over hashed words; the document frequencies come from the whole corpus.
    most of the item is a copy.  One that covers over half is a paraphrase if the item's
    answer is there as well.
 
-The benchmark is the small side: it is worked through in blocks of ``block_items``.
+The benchmark is the small side: its words and passages are held by the driver and by every task.
 """
 
 from __future__ import annotations
@@ -26,13 +27,17 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstream.runtime import written_once
+
 STRIDE = 16
 FEATURES = 1 << 17
 #: Cosine from which a passage is a candidate.
@@ -45,47 +50,69 @@ COVERED = PARAPHRASE / 2
 #: Share of a benchmark passage's weight, made up of its commonest words, that counts as held without a look-up.
 GRANTED = COVERED / 2
 #: Passages of a document that are compared at once.
-WINDOWS = 1024
+WINDOWS = 64
+#: Most dimensions of the latent space.
+DIMENSIONS = 384
 #: Documents whose passages the latent space is fitted on, besides the benchmark.
 SAMPLE_DOCUMENTS = 1000
 #: Parts that a matrix is cut into where Spark adds up the tasks' shares of it.
 MATRIX_PARTS = 8
-_WORDS = re.compile(r"[^\W_]+")
-
-
-class _Features(dict):
-    """Word -> hashed feature, remembered for the words of a task."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        feature = self[word] = zlib.crc32(word.encode("utf-8", "surrogatepass")) % FEATURES
-        return feature
+#: Bytes of text that are hashed at once.
+HASHED_BYTES = 1 << 20
+_WORDS, _GAPS = re.compile(r"[^\W_]+"), re.compile(r"[\W_]+")
+#: What a byte of UTF-8 counts in a word's hash, in lower case; zero between words.
+_WORD_BYTES = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 0 for b in range(128)] + list(range(128, 256)), np.uint64)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def split_words(text: str | None) -> list[str]:
     return _WORDS.findall(text.lower()) if text else []
 
 
-def _features(words: list[str], known: _Features) -> np.ndarray:
-    return np.fromiter(map(known.__getitem__, words), np.int32, len(words))
+def word_features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The hashed features of each text's words, in order.
+
+    Words are those of :func:`split_words`.  Their hashes are polynomials in the words' bytes,
+    taken as differences of running sums over a block of texts.
+    """
+    block, size = [], 0
+    for text in texts.to_pylist():
+        text = text or ""
+        block.append((text if text.isascii() else _GAPS.sub(" ", text.lower())).encode("utf-8", "surrogatepass"))
+        size += len(block[-1])
+        if size >= HASHED_BYTES:
+            yield from _block_features(block)
+            block, size = [], 0
+    yield from _block_features(block)
+
+
+def _block_features(texts: list[bytes]) -> Iterator[np.ndarray]:
+    octets = _WORD_BYTES[np.frombuffer(b" ".join([*texts, b""]), np.uint8)]
+    edges = np.flatnonzero(np.diff(octets > 0, prepend=False))
+    first, end = edges[::2], edges[1::2]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(octets * np.cumprod(np.full(len(octets), _BASE)))])
+    back = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(len(octets), _INVERSE))])
+    features = ((sums[end] - sums[first]) * back[first] * _BASE >> np.uint64(64 - FEATURES.bit_length() + 1)).astype(np.int32)
+    starts = np.searchsorted(first, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    return (features[a:b] for a, b in pairwise(starts))
 
 
 def inverse_frequencies(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Inverse document frequency of every hashed feature over all of ``docs``."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, known = np.zeros(FEATURES + 1, np.int64), _Features()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(FEATURES + 1, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                found[np.unique(_features(split_words(text), known))] += 1
+            for features in word_features(batch.column(0)):
+                found[np.unique(features)] += 1
             found[FEATURES] += len(batch)  # the last row counts the documents
         used = np.flatnonzero(found)
-        yield pd.DataFrame({"feature": used, "documents": found[used]})
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(found[used])], ["feature", "documents"])
 
-    rows = (docs.select(F.col(text_col).alias("text")).mapInPandas(count, "feature int, documents long")
-            .groupBy("feature").agg(F.sum("documents").alias("documents")).toPandas())
+    rows = (docs.select(text_col).mapInArrow(count, "feature int, documents long")
+            .groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow())
     frequency = np.zeros(FEATURES + 1)
-    frequency[rows["feature"]] = rows["documents"]
+    frequency[rows["feature"].to_numpy()] = rows["documents"].to_numpy()
     return np.log((frequency[FEATURES] + 1) / (frequency[:FEATURES] + 1)) + 0.1
 
 
@@ -94,9 +121,29 @@ def _passages(length: int) -> list[slice]:
     return [slice(start, start + 2 * STRIDE) for start in range(0, max(length - STRIDE, 1), STRIDE)]
 
 
+def _windows(values: np.ndarray) -> np.ndarray:
+    """Sums over each passage of a stretch of text, from one value per word."""
+    blocks = np.add.reduceat(values, np.arange(0, len(values), STRIDE))
+    return blocks[:-1] + blocks[1:] if len(blocks) > 1 else blocks
+
+
+class _Holders:
+    """Sparse matrix of benchmark features by their holders, kept by feature."""
+
+    def __init__(self, features: np.ndarray, holders: np.ndarray, values: np.ndarray, height: int):
+        order = np.argsort(features, kind="stable")
+        self.places = np.searchsorted(features[order], np.arange(height + 1))  # where each feature's entries start
+        self.holders, self.values = holders[order], values[order]
+
+    def of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries of some features, and how many each has."""
+        count = self.places[rows + 1] - self.places[rows]
+        return np.arange(count.sum()) + np.repeat(self.places[rows + 1] - np.cumsum(count), count), count
+
+
 @dataclass
 class LatentIndex:
-    """A block of benchmark items in the latent space, with what verification needs."""
+    """The benchmark in the latent space, with what verification needs."""
 
     item_ids: list
     words: list[list[str]]
@@ -106,62 +153,69 @@ class LatentIndex:
     basis: np.ndarray  # benchmark features x dimensions
     passages: np.ndarray  # benchmark passages x dimensions, for vectors of length one
     owner: np.ndarray  # item of each passage
-    places: np.ndarray  # where each benchmark feature's entries start in the next two, and their end
-    holders: np.ndarray  # benchmark passages that have the feature
-    shares: np.ndarray  # the feature's share of their weight
+    shares: _Holders  # share of each benchmark passage's weight that a feature has
     needed: np.ndarray  # share that makes a candidate of each benchmark passage
+    counts: _Holders  # how often each item has a feature
+    lengths: np.ndarray  # words of each item
 
-    def search(self, words: list[str], known: _Features) -> list[tuple[object, float, float, str]]:
-        """``item_id, cosine, overlap, kind`` of the items found in a document."""
-        features = _features(words, known)
+    def search(self, text: pa.StringScalar, features: np.ndarray) -> list[tuple[object, float, float, str]]:
+        """``item_id, cosine, overlap, kind`` of the items found in a document with these features."""
         if not len(features) or not self.item_ids:
             return []
-        weight = self.idf[features] ** 2
-        shared = np.where(self.terms[features] >= 0, weight, 0)
-        cuts = np.arange(0, len(features), STRIDE)
-        whole, inside = np.add.reduceat(weight, cuts), np.add.reduceat(shared, cuts)
-        if len(cuts) > 1:
-            whole, inside = whole[:-1] + whole[1:], inside[:-1] + inside[1:]
+        rows, reach, words = self.terms[features], int(self.lengths.max()), None
         found: dict[int, tuple[object, float, float, str]] = {}
         tried: set[tuple[int, tuple[str, ...]]] = set()
-        for first in range(0, len(whole), WINDOWS):
-            part = slice(first, first + WINDOWS)
-            covered = self._covered(features[first * STRIDE:(first + WINDOWS + 1) * STRIDE], len(whole[part]))
-            near = np.flatnonzero((inside[part] >= CANDIDATE ** 2 * whole[part]) | covered.any(axis=1))
+        for first in range(0, max(1, -(-len(features) // STRIDE) - 1), WINDOWS):
+            begin, end = first * STRIDE, (first + WINDOWS + 1) * STRIDE
+            possible = self._possible(rows[max(0, begin - reach):end + reach])
+            if not possible.any():
+                continue
+            idf, at = self.idf[features[begin:end]], rows[begin:end]
+            whole, inside = _windows(idf ** 2), _windows(np.where(at >= 0, idf ** 2, 0))
+            passages = np.flatnonzero(possible[self.owner])
+            covered = self._covered(rows[begin:end], len(whole))[:, passages]
+            near = np.flatnonzero((inside >= CANDIDATE ** 2 * whole) | covered.any(axis=1))
             if not len(near):
                 continue
-            vectors = np.stack([self._project(features[p * STRIDE:(p + 2) * STRIDE]) for p in near + first])
-            cosines = vectors @ self.passages.T / np.sqrt(whole[part][near])[:, None]
-            for row, passage in zip(*np.nonzero((cosines >= CANDIDATE) | covered[near])):
-                item, start = int(self.owner[passage]), int(near[row] + first) * STRIDE
-                reach = len(self.words[item])
-                region = words[max(0, start - reach):start + 2 * STRIDE + reach]
+            vectors = self._project(at, np.where(at >= 0, idf, 0))[near]
+            cosines = vectors @ self.passages[passages].T / np.sqrt(whole[near])[:, None]
+            words = words or split_words(text.as_py())
+            for row, column in zip(*np.nonzero((cosines >= CANDIDATE) | covered[near])):
+                item, start = int(self.owner[passages[column]]), int(near[row] + first) * STRIDE
+                reach_of = len(self.words[item])
+                region = words[max(0, start - reach_of):start + 2 * STRIDE + reach_of]
                 if (key := (item, tuple(region))) in tried:  # repeated text
                     continue
                 tried.add(key)
                 overlap, kind = self._verify(item, region)
                 if kind and overlap > found.get(item, (None, 0, 0, ""))[2]:
-                    found[item] = self.item_ids[item], float(cosines[row, passage]), overlap, kind
+                    found[item] = self.item_ids[item], float(cosines[row, column]), overlap, kind
         return list(found.values())
 
-    def _covered(self, features: np.ndarray, windows: int) -> np.ndarray:
-        """Whether each of a document's passages has enough of each benchmark passage's weight."""
-        rows = self.terms[features]
-        at = np.flatnonzero((rows >= 0) & (self.places[rows + 1] > self.places[rows]))
-        rows, block, width = rows[at], at // STRIDE, len(self.places) - 1
+    def _possible(self, rows: np.ndarray) -> np.ndarray:
+        """Whether a stretch of text has enough words of each item, in whatever order, to be verified."""
+        entries, _ = self.counts.of(np.unique(rows[rows >= 0]))
+        held = np.bincount(self.counts.holders[entries], self.counts.values[entries], len(self.lengths))
+        return held >= PARAPHRASE * self.lengths - 1e-6
+
+    def _covered(self, rows: np.ndarray, windows: int) -> np.ndarray:
+        """Whether each of a stretch's passages has enough of each benchmark passage's weight."""
+        at = np.flatnonzero(rows >= 0)
+        rows, block, width = rows[at], at // STRIDE, len(self.basis)
         # A block of STRIDE words belongs to the passage that starts with it and to the one before.
         keys = np.unique(np.concatenate([block[block < windows] * width + rows[block < windows],
                                          (block[block > 0] - 1) * width + rows[block > 0]]))
         window, row = np.divmod(keys, width)
-        count = self.places[row + 1] - self.places[row]
-        entries = np.arange(count.sum()) + np.repeat(self.places[row + 1] - np.cumsum(count), count)
-        cells = np.repeat(window * len(self.owner), count) + self.holders[entries]
-        return np.bincount(cells, self.shares[entries], windows * len(self.owner)).reshape(windows, -1) >= self.needed
+        entries, count = self.shares.of(row)
+        cells = np.repeat(window * len(self.owner), count) + self.shares.holders[entries]
+        return np.bincount(cells, self.shares.values[entries], windows * len(self.owner)).reshape(windows, -1) >= self.needed
 
-    def _project(self, features: np.ndarray) -> np.ndarray:
-        rows = self.terms[features]
-        known = rows >= 0
-        return self.idf[features[known]] @ self.basis[rows[known]]
+    def _project(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Every passage of a stretch of text in the latent space."""
+        rest = -len(rows) % STRIDE
+        rows, weights = np.pad(rows, (0, rest)).reshape(-1, STRIDE), np.pad(weights, (0, rest)).reshape(-1, 1, STRIDE)
+        blocks = np.matmul(weights.astype(np.float32), self.basis[rows])[:, 0]
+        return blocks[:-1] + blocks[1:] if len(blocks) > 1 else blocks
 
     def _verify(self, item: int, region: list[str]) -> tuple[float, str | None]:
         words, answer = self.words[item], self.answers[item]
@@ -191,29 +245,42 @@ def answer_words(text: str) -> list[str]:
     return sentences[-1] if sentences else []
 
 
-def build_index(items: list[Row], idf: np.ndarray, sample: DataFrame) -> LatentIndex:
+def build_index(items: list[dict], idf: np.ndarray, sample: DataFrame) -> LatentIndex:
     """Fit the latent space for ``items(id, text)`` on them and on the ``text`` of ``sample``."""
     items = [item for item in items if split_words(item["text"])]
-    words, known = [split_words(item["text"]) for item in items], _Features()
-    cut = [(number, _features(w, known)[part]) for number, w in enumerate(words) for part in _passages(len(w))]
-    used = np.unique(np.concatenate([features for _, features in cut])) if cut else np.empty(0, int)
+    whole = list(word_features(pa.array([item["text"] for item in items], pa.string())))
+    owner = np.array([number for number, features in enumerate(whole) for _ in _passages(len(features))], int)
+    cut = [features[part] for features in whole for part in _passages(len(features))]
+    used = np.unique(np.concatenate(whole)) if whole else np.empty(0, int)
     terms = np.full(FEATURES, -1, np.int32)
     terms[used] = np.arange(len(used))
 
-    def rows_of(features: np.ndarray) -> np.ndarray:
-        """A passage's TF-IDF vector over the benchmark's features, for a whole vector of length one."""
-        row = np.bincount(terms[features[terms[features] >= 0]], minlength=len(used)) * idf[used]
-        return row / np.sqrt((idf[features] ** 2).sum())
-
-    benchmark = np.stack([rows_of(features) for _, features in cut]) if cut else np.zeros((0, 0))
-
-    own = np.stack([np.bincount(terms[features], minlength=len(used)) * idf[used] / idf[features].sum()
-                    for _, features in cut], axis=1) if cut else np.zeros((0, 0))
-    by_weight = np.argsort(idf[used])
-    granted = np.zeros_like(own)
-    granted[by_weight] = np.where(np.cumsum(own[by_weight], axis=0) <= GRANTED, own[by_weight], 0)
-    own -= granted
-    having, holders = np.nonzero(own)
+    def table(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, holders and counts of the features in each part."""
+        counted = [np.unique(terms[part], return_counts=True) for part in parts]
+        return (np.concatenate([rows for rows, _ in counted] or [np.empty(0, int)]), np.repeat(np.arange(len(parts)), [len(rows) for rows, _ in counted]),
+                np.concatenate([count for _, count in counted] or [np.empty(0, int)]))
+
+    rows, holders, count = table(cut)
+    share = count * idf[used][rows] / np.array([idf[part].sum() for part in cut])[holders]
+    # The commonest words of a passage are granted to every text, so that they need no look-up.
+    order = np.lexsort((idf[used][rows], holders))
+    sums = np.cumsum(share[order])
+    before = np.concatenate([[0.0], sums])[np.searchsorted(holders[order], np.arange(len(cut)))]
+    granted = np.empty(len(share), bool)
+    granted[order] = sums - before[holders[order]] <= GRANTED
+    needed = COVERED - np.bincount(holders[granted], share[granted], len(cut))
+
+    def times(parts: list[np.ndarray], directions: np.ndarray, product: np.ndarray | None = None) -> np.ndarray:
+        """TF-IDF vectors of length one times the directions; with ``product``, their squares' product is added to it."""
+        images = np.zeros((len(parts), directions.shape[1]), np.float32)
+        for number, part in enumerate(parts):
+            at, weights = terms[part], (idf[part] / np.sqrt((idf[part] ** 2).sum())).astype(np.float32)
+            inside = at >= 0
+            images[number] = weights[inside] @ directions[at[inside]]
+            if product is not None:
+                np.add.at(product, at[inside], np.outer(weights[inside], images[number]))
+        return images
 
     def power_step(directions: np.ndarray) -> np.ndarray:
         """A'A times the directions, for A the matrix of all passages fitted on.
@@ -221,84 +288,74 @@ def build_index(items: list[Row], idf: np.ndarray, sample: DataFrame) -> LatentI
         The sampled passages together weigh as much as one of the benchmark's, so that the
         leading dimensions tell benchmark passages apart.
         """
-        single = directions.astype(np.float32)
-
-        def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total, passages, seen = np.zeros(single.shape), 0, _Features()
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, passages = np.zeros(directions.shape, np.float32), 0
             for batch in batches:
-                for text in batch["text"]:
-                    features = _features(split_words(text), seen)
-                    for part in _passages(len(features)) if len(features) else []:
-                        passages += 1
-                        rows = terms[features[part]]
-                        weights = idf[features[part]]
-                        inside = rows >= 0
-                        image = weights[inside] @ single[rows[inside]]
-                        np.add.at(total, rows[inside], np.outer(weights[inside], image) / (weights ** 2).sum())
-            yield pd.DataFrame({"part": range(MATRIX_PARTS), "passages": passages,
-                                "total": [rows.tobytes() for rows in np.array_split(total, MATRIX_PARTS)]})
+                for features in word_features(batch.column(0)):
+                    parts = [features[part] for part in _passages(len(features))] if len(features) else []
+                    passages += len(parts)
+                    times(parts, directions, total)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(range(MATRIX_PARTS), pa.int32()), pa.array([passages] * MATRIX_PARTS, pa.int64()),
+                pa.array([rows.tobytes() for rows in np.array_split(total, MATRIX_PARTS)])], ["part", "passages", "total"])
 
         def add(shares: pd.DataFrame) -> pd.DataFrame:
-            total = sum(map(np.frombuffer, shares["total"]))
+            total = sum(np.frombuffer(share, np.float32) for share in shares["total"])
             return pd.DataFrame({"part": shares["part"][:1], "passages": shares["passages"].sum(), "total": [total.tobytes()]})
 
         schema = "part int, passages long, total binary"
-        parts = sorted(sample.coalesce(8).mapInPandas(multiply, schema).groupBy("part").applyInPandas(add, schema).collect())
-        product = benchmark.T @ (benchmark @ directions)
+        parts = sorted(sample.coalesce(8).mapInArrow(multiply, schema).groupBy("part").applyInPandas(add, schema).collect())
+        product = np.zeros(directions.shape, np.float32)
         if parts and parts[0]["passages"]:
-            sampled = np.frombuffer(b"".join(part["total"] for part in parts)).reshape(directions.shape)
-            product += sampled / parts[0]["passages"]
+            product += np.frombuffer(b"".join(part["total"] for part in parts), np.float32).reshape(directions.shape) / parts[0]["passages"]
+        times(cut, directions, product)
         return product
 
-    basis = np.zeros((len(used), 0))
+    basis = np.zeros((len(used), 0), np.float32)
     if cut:
-        width = min(len(used), len(cut) + 8)
-        basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(used), width)))[0]
+        width = min(len(used), len(cut) + 8, DIMENSIONS)
+        basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(used), width), np.float32))[0]
         for _ in range(2):
             basis = np.linalg.qr(power_step(basis))[0]
         strength, turn = np.linalg.eigh(basis.T @ power_step(basis))
         basis = basis @ turn[:, np.argsort(-strength)]
-        kept = np.cumsum((benchmark @ basis) ** 2, axis=1) / (benchmark ** 2).sum(axis=1, keepdims=True)
-        enough = np.flatnonzero((kept >= 0.9).all(axis=0))
+        enough = np.flatnonzero((np.cumsum(times(cut, basis) ** 2, axis=1) >= 0.9).all(axis=0))
         basis = basis[:, :enough[0] + 1 if len(enough) else width]
+    words = [split_words(item["text"]) for item in items]
     return LatentIndex([item["id"] for item in items], words, [answer_words(item["text"]) for item in items], idf, terms,
-                       basis, benchmark @ basis if cut else np.zeros((0, 0)), np.array([number for number, _ in cut]),
-                       np.searchsorted(having, np.arange(len(used) + 1)), holders, own[having, holders],
-                       COVERED - granted.sum(axis=0))
+                       basis, times(cut, basis), owner, _Holders(rows[~granted], holders[~granted], share[~granted], len(used)), needed,
+                       _Holders(*table(whole), len(used)), np.array([len(w) for w in words]))
 
 
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         item_id_col: str = "item_id", item_text_col: str = "text", block_items: int = 500) -> DataFrame:
+                         item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``id_col, item_id_col, cosine, overlap, kind`` for every benchmark item found in a document.
 
     ``overlap`` is the share of the item's words in the common subsequence, and ``kind``
     is ``copy`` or ``paraphrase``.  Texts without words, null ones included, match nothing.
     Rows that repeat an id are searched each; null ids are passed through.  An empty
-    benchmark or corpus gives an empty result.  Other columns are ignored.
+    benchmark or corpus gives an empty result.  Other columns are ignored.  If both id columns
+    have the same name, the item's is returned with ``benchmark_`` before it.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text"))
-    schema = (f"`{id_col}` {texts.schema['id'].dataType.simpleString()}, "
-              f"`{item_id_col}` {items.schema['id'].dataType.simpleString()}, cosine double, overlap double, kind string")
-    idf = inverse_frequencies(texts)
+    names = [id_col, item_id_col if item_id_col != id_col else f"benchmark_{item_id_col}", "cosine", "overlap", "kind"]
+    kinds = [*(table.schema["id"].dataType.simpleString() for table in (texts, items)), "double", "double", "string"]
     fraction = min(1.0, SAMPLE_DOCUMENTS / max(texts.count(), 1))
-    sample = texts.select("text").sample(fraction, seed=7)
-    found = docs.sparkSession.createDataFrame([], schema)
-    for block in batched(items.toLocalIterator(), block_items):
-        found = found.unionByName(_search(texts, build_index(list(block), idf, sample), schema))
-    return found
-
+    sample = written_once(texts.select("text").sample(fraction, seed=7), "latent-sample")
+    items = items.toArrow()
+    item_id = items.schema.field("id").type
+    index = build_index(items.to_pylist(), inverse_frequencies(texts), sample)
 
-def _search(texts: DataFrame, index: LatentIndex, schema: str) -> DataFrame:
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = _Features()
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc_id, *match) for doc_id, text in zip(batch["id"], batch["text"])
-                    for match in index.search(split_words(text), known)]
-            yield pd.DataFrame(rows, columns=range(5)).set_axis(names, axis=1)
+            rows = [(row, *match) for row, (text, features) in enumerate(zip(batch.column(1), word_features(batch.column(1))))
+                    for match in index.search(text, features)]
+            if rows:
+                row, item, *found = zip(*rows)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(item, item_id), *map(pa.array, found)], names)
 
-    names = [part.split()[0].strip("`") for part in schema.split(", ")]
-    return texts.mapInPandas(search, schema)
+    return texts.mapInArrow(search, ", ".join(f"`{name}` {kind}" for name, kind in zip(names, kinds)))
 
 
 def document_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import random
 
-from clickstream.llm.decontaminate import common_subsequence, document_benchmark_leaks, find_benchmark_leaks, split_words
+import pyarrow as pa
+
+from clickstream.llm.decontaminate import (common_subsequence, document_benchmark_leaks, find_benchmark_leaks, split_words,
+                                            word_features)
 
 
 def slow_subsequence(a, b):
@@ -45,7 +48,7 @@ def test_leaks_are_found_wherever_they_stand(spark):
     docs += [(300 + i, " ".join(prose(400))) for i in range(200)] + [(600, None), (601, ""), (602, "?"), (603, "w1 " * 50_000)]
     benchmark = [(i, " ".join(item[:-4]) + ". " + " ".join(item[-4:])) for i, item in enumerate(items)] + [(98, None), (99, "")]
     found = find_benchmark_leaks(spark.createDataFrame(docs, "doc_id int, text string"),
-                                 spark.createDataFrame(benchmark, "item_id int, text string"), block_items=20).collect()
+                                 spark.createDataFrame(benchmark, "item_id int, text string")).collect()
     assert {(r.doc_id, r.item_id, r.kind) for r in found if r.doc_id < 100} == expected
     paraphrases = {(r.doc_id - 100, r.item_id) for r in found if 100 <= r.doc_id < 200}
     assert paraphrases == {(i, i) for i in range(15)}
@@ -85,3 +88,17 @@ def test_empty_tables(spark):
     assert find_benchmark_leaks(none, items).count() == 0
     assert find_benchmark_leaks(one, items.limit(0)).count() == 0
     assert find_benchmark_leaks(one, items).count() == 1
+
+
+def test_id_columns_of_one_name(spark):
+    one = spark.createDataFrame([(1, "a b c", 0.5)], "id int, text string, cosine double")
+    found = find_benchmark_leaks(one, one, id_col="id", item_id_col="id")
+    assert found.columns == ["id", "benchmark_id", "cosine", "overlap", "kind"]
+    assert [tuple(r)[:2] for r in found.collect()] == [(1, 1)]
+
+
+def test_features_follow_the_words():
+    texts = [None, "", "Ünï  x_y", "a'b-A", "²½ 漢字 ΑΣ ασ", "x" * 3000, "\x85a\xa0b"]
+    found = list(word_features(pa.array(texts, pa.string())))
+    assert [len(f) for f in found] == [len(split_words(t)) for t in texts]
+    assert found[3][0] == found[3][2] == found[6][0] and found[3][1] == found[6][1] != found[3][0]
