@@ -210,7 +210,8 @@ def train(labelled: DataFrame, letters_per_language: int = 3_000_000, text_col:
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("size"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = (rows.join(sizes, "lang").where(drawn * F.col("size") < letters_per_language)
+    # One row per language; joined in any other way, all texts would meet on a few keys.
+    sample = (rows.join(F.broadcast(sizes), "lang").where(drawn * F.col("size") < letters_per_language)
               .select("lang", "text", (F.pmod(F.hash("text"), F.lit(10)) == 0).alias("set_aside")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -279,10 +280,10 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str =
         return pd.DataFrame([models.identify(text) for text in texts],
                             columns=["lang_pred", "lang_score", "nats_per_char", "lang_rejected"])
 
-    found = F.col("_language")
-    return (docs.withColumn("_language", identify(F.col(text_col)))
-            .withColumns({name: found[name] for name in ("lang_pred", "lang_score", "nats_per_char", "lang_rejected")})
-            .drop("_language"))
+    language = "language" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    return (docs.withColumn(language, identify(F.col(text_col)))
+            .withColumns({name: F.col(language)[name] for name in ("lang_pred", "lang_score", "nats_per_char", "lang_rejected")})
+            .drop(language))
 
 
 def held_out(id_col: str, folds: int, fold: int) -> F.Column:

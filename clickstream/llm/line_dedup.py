@@ -117,16 +117,16 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int | None = None, id_co
     called ``removed_lines`` is replaced; all others are passed through.
     """
     boilerplate = widespread_lines(docs, min_sites, id_col, text_col, site_col).checkpoint()
-    surplus = (_found_in(_lines(docs, id_col, text_col, site_col), boilerplate).where("id <> first_id")
-               .groupBy("id").agg(F.collect_set("line").alias("_surplus")))
+    key, surplus = (name + "_" * max(map(len, docs.columns)) for name in ("id", "surplus"))  # longer than any column's name
+    found = (_found_in(_lines(docs, id_col, text_col, site_col), boilerplate).where("id <> first_id")
+             .groupBy(F.col("id").alias(key)).agg(F.collect_set("line").alias(surplus)))
     lines = F.split(text_col, "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("_surplus", line_key(line)))
-    listed = F.col("_surplus").isNotNull() & F.col(text_col).isNotNull()
-    joined = docs.drop("removed_lines").withColumn("_id", F.col(id_col)).join(
-        surplus.withColumnRenamed("id", "_id"), "_id", "left")
+    kept = F.filter(lines, lambda line: ~F.array_contains(surplus, line_key(line)))
+    listed = F.col(surplus).isNotNull() & F.col(text_col).isNotNull()
+    joined = docs.drop("removed_lines").withColumn(key, F.col(id_col)).join(found, key, "left")
     return (joined.withColumn("removed_lines", F.when(listed, F.size(lines) - F.size(kept)).otherwise(0).cast("long"))
             .withColumn(text_col, F.when(listed, F.array_join(kept, "\n")).otherwise(F.col(text_col)))
-            .drop("_id", "_surplus"))
+            .drop(key, surplus))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,3 +61,9 @@ def test_odd_rows_and_empty_tables(spark):
     assert [out[i].lang_rejected for i in range(6)] == [True, True, True, False, False, True]
     nothing = lid.train(spark.createDataFrame([], "text string, lang string"))
     assert {r.lang_pred for r in lid.identify_languages(docs, nothing).collect()} == {"und"}
+
+
+def test_a_column_named_like_an_inner_one_is_kept(spark):
+    docs = spark.createDataFrame([("some words", "own")], "text string, _language string")
+    out = lid.identify_languages(docs, lid.train(docs.selectExpr("text", "'en' AS lang")))
+    assert out.columns[:2] == docs.columns and out.first()["_language"] == "own"

@@ -71,3 +71,9 @@ def test_repetition_asked_for_depends_on_length_at_any_table_size(spark):
         assert left["The."] == size // 250
         assert [left[line] for line in ("Home", "All rights are reserved", *passages)] == [1, 1, 1, 1]
         assert sum(left.values()) == size + size // 250 + 4
+
+
+def test_columns_named_like_inner_ones_are_kept(spark):
+    docs = spark.createDataFrame([(1, "a", "x", "one", 2)], "doc_id long, source string, text string, _id string, _surplus int")
+    out = remove_widespread_lines(docs)
+    assert out.columns == [*docs.columns, "removed_lines"] and [tuple(r) for r in out.collect()] == [(1, "a", "x", "one", 2, 0)]
