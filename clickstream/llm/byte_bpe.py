@@ -23,9 +23,11 @@ import base64
 import hashlib
 import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -37,8 +39,12 @@ from pyspark.sql.types import StringType
 
 #: How the public 50k rank files expect text to be cut before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same cuts for texts of ASCII characters alone, in terms of Python's faster engine.
+ASCII_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 #: Texts are gathered into blocks of about this many characters.
 BLOCK_CHARS = 1_000_000
+#: Distinct pieces whose merges a task remembers from block to block.
+KNOWN_PIECES = 200_000
 _FIRST_SYMBOL = 0x10000
 
 
@@ -95,6 +101,25 @@ def _token_finder(ranks: dict[bytes, int]) -> ahocorasick.Automaton:
     return finder
 
 
+class _Merges(dict):
+    """Piece -> its symbols before merging, and the ranks of the merges that can apply to them, lowest first."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.tokens_in = ranks, _token_finder(ranks).iter
+        self.single_bytes = {byte: _symbols([ranks[bytes([byte])]]) for byte in range(256)}
+
+    def __missing__(self, piece: str) -> tuple[str, list[int]]:
+        octets = piece.encode()
+        whole = self.ranks.get(octets)
+        if whole is not None:
+            entry = _symbols([whole]), []
+        else:
+            chars = octets.decode("latin-1")
+            entry = chars.translate(self.single_bytes), sorted(set(map(itemgetter(1), self.tokens_in(chars))))
+        self[piece] = entry
+        return entry
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
                  pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``id_col, token_ids`` for every row of ``docs``, without special tokens.
@@ -104,22 +129,16 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     other columns are ignored.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    single_bytes = {byte: _symbols([ranks[bytes([byte])]]) for byte in range(256)}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, tokens_in = regex.compile(pattern).findall, _token_finder(ranks).iter
+        find, merges = regex.compile(pattern).findall, _Merges(ranks)
+        find_ascii = re.compile(ASCII_SPLIT_PATTERN, re.ASCII).findall if pattern == SPLIT_PATTERN else find
         ids, sizes, pieces, length, numbers = [], [], [], 0, defaultdict(count().__next__)
 
         def block() -> pa.RecordBatch:
-            vocabulary = []
-            for piece in numbers:
-                octets = piece.encode()
-                whole = ranks.get(octets)
-                if whole is None:
-                    chars = octets.decode("latin-1")
-                    vocabulary.append((chars.translate(single_bytes), sorted({rank for _, rank in tokens_in(chars)})))
-                else:
-                    vocabulary.append((_symbols([whole]), []))
+            if len(merges) > KNOWN_PIECES:
+                merges.clear()
+            vocabulary = [merges[piece] for piece in numbers]
             return pa.RecordBatch.from_arrays([
                 pa.array([ids], pa.list_(id_arrow)), pa.array([np.array(sizes, np.int32).tobytes()], pa.binary()),
                 pa.array([np.concatenate(pieces).tobytes()], pa.binary()),
@@ -131,7 +150,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
             id_arrow = batch.column(0).type
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
-                found = find(text)
+                found = find_ascii(text) if text.isascii() else find(text)
                 ids.append(doc_id)
                 sizes.append(len(found))
                 pieces.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))

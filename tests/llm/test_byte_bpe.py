@@ -31,7 +31,7 @@ def random_texts(n):
 
 def test_same_ids_as_the_library_and_exact_round_trip(spark, ranks, library, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_CHARS", 30_000)  # many blocks
-    texts = ODD + random_texts(400)
+    texts = ODD + ["".join(map(chr, range(128))) * 2, "a\x1c\x1d b\x0b\x0c \r\n x'S 'll_1"] + random_texts(400)
     docs = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(texts)], "doc_id long, text string, token_ids array<int>")
     encoded = bpe.encode_texts(docs, ranks)
     rows = encoded.withColumn("bytes", bpe.decode_tokens(encoded.token_ids, ranks)).collect()
