@@ -2,40 +2,42 @@
 
 Layout under one folder:
 
-* ``hits/`` -- every merged hit (``client, ts, uri``) with the id of the
-  batch that brought it, partitioned by ``bucket`` (a hash of the client);
-* ``sessions/`` -- one row per session with all session metrics, partitioned
-  the same way.
+* ``hits/`` -- every merged hit (``client, ts, uri``), partitioned by UTC day.  Files are
+  only ever added.
+* ``sessions/`` -- one row per session with all session metrics, partitioned by the day it
+  starts on and by ``slot``.  A day has two slots, of which one is current.
+* ``merges/`` -- one row per finished merge: the batch, the ranges of arrival time that it
+  covers, and the slot that is current from then on for each day it changed.
 
 Merging a batch:
 
-1. finds the buckets and clients the batch touches (the bucket list is at most
-   the bucket count);
-2. rewrites the touched hit buckets as their old rows, minus any rows of the
-   same batch id, plus the batch -- so merging a batch again changes nothing;
-3. re-sessionizes each touched client from a cut: its latest stored session
-   start at or before its earliest new hit.  Sessions before the cut cannot
-   change (sessions are a forward scan of the client's times); those from
-   the cut on are replaced, so a late hit can still move later starts or
-   regroup later sessions.
-
-Writes go through a reliable checkpoint first, because a bucket is read and
-replaced in the same step, and use dynamic partition overwrite, so untouched
-buckets are never rewritten and the table stays readable between batches.
+1. adds its hits;
+2. re-sessionizes each of its clients from a cut: the client's latest session start at or
+   before its earliest new hit.  Sessions before the cut cannot change (sessions are a
+   forward scan of the client's times); a late hit can still shift or regroup later ones;
+3. writes the days whose sessions changed to the slot that is not current;
+4. adds a row to ``merges/``, which makes all of this count at once.
+
+So a merge that stops halfway changes nothing that readers see, and can simply be run
+again.  A batch or a range of arrival time counts once, however often it is merged.  One
+process may write at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickstream.operators import metrics as M
-from clickstream.operators.sessions import anchored_sessions, gap_sessions
+from clickstream.operators.sessions import US, anchored_sessions, gap_sessions
 from clickstream.runtime import ensure_checkpoint_dir
 
 ANCHORED = "anchored"
 GAP = "gap"
-DEFAULT_BUCKETS = 64
+DAY_US = 86_400 * US
+MERGES = "number long, batch_id string, merge_id string, received array<struct<lo:long,hi:long>>, slots map<int,int>"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -45,18 +47,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _day(ts: str) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("int")
+
+
 class SessionStore:
-    """Hits and sessions stored by client bucket, merged batch by batch."""
+    """Hits and sessions stored by day, merged batch by batch."""
 
-    def __init__(self, spark: SparkSession, path: str, window_s: int = 900, rule: str = ANCHORED,
-                 buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, window_s: int = 900, rule: str = ANCHORED):
         if rule not in (ANCHORED, GAP):
             raise ValueError(f"unknown session rule {rule!r}")
         self.spark = spark
         self.path = path.rstrip("/")
         self.window_s = window_s
         self.rule = rule
-        self.buckets = buckets
         ensure_checkpoint_dir(spark)
 
     @property
@@ -67,8 +71,15 @@ class SessionStore:
     def sessions_path(self) -> str:
         return f"{self.path}/sessions"
 
-    def _bucket(self, col: str = "client"):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
+    @property
+    def merges_path(self) -> str:
+        return f"{self.path}/merges"
+
+    def _merges(self) -> list[Row]:
+        """All finished merges, oldest first: a small row for each."""
+        if not self.exists():
+            return []
+        return self.spark.read.schema(MERGES).parquet(self.merges_path).orderBy("number").collect()
 
     def _sessionize(self, hits: DataFrame) -> DataFrame:
         labelled = (anchored_sessions(hits, self.window_s) if self.rule == ANCHORED
@@ -78,8 +89,17 @@ class SessionStore:
             return facts.select("client", "session_start", "session_end", "hit_count", "once_only_urls")
         return facts
 
+    def _current(self, slots: dict[int, int]) -> DataFrame:
+        """The sessions in the current slot of every day, with the ``day``."""
+        if not slots:
+            return self._sessionize(self.spark.createDataFrame([], "client string, ts timestamp, uri string")).withColumn("day", _day("session_start"))
+        days = [[day for day, slot in slots.items() if slot == number] for number in (0, 1)]
+        stored = self.spark.read.parquet(self.sessions_path)
+        return stored.where((F.col("slot") == 0) & F.col("day").isin(days[0])
+                            | (F.col("slot") == 1) & F.col("day").isin(days[1])).drop("slot")
+
     def _cuts(self, stored: DataFrame, first_new: DataFrame) -> DataFrame:
-        """Per touched client, the time from which its sessions are recomputed.
+        """Per client of the batch, the time from which its sessions are recomputed.
 
         A new hit cannot move a session that starts before the session it
         falls into: the sessions are a forward scan of the client's times.  So
@@ -93,48 +113,76 @@ class SessionStore:
         per_client = joined.groupBy("client").agg(F.min("_first").alias("_first"), F.max(earlier).alias("_start"))
         return per_client.select("client", F.coalesce("_start", "_first").alias("_cut"))
 
-    def merge(self, batch: DataFrame, batch_id: str) -> None:
-        """Merge hits ``client, ts, uri`` (nulls already removed) as batch ``batch_id``."""
-        spark = self.spark
-        new = (batch.select("client", "ts", "uri")
-                    .withColumn("batch_id", F.lit(str(batch_id)))
-                    .withColumn("bucket", self._bucket())).checkpoint()
-        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-        if not touched:
+    def merge(self, batch: DataFrame, batch_id: str, received: list[tuple[int, int]] = ()) -> None:
+        """Merge hits ``client, ts, uri`` (nulls already removed) as batch ``batch_id``.
+
+        A batch that has been merged before is left alone.  ``received`` lists the ranges of
+        arrival time ``[lo, hi)``, in microseconds, that the batch completes.
+        """
+        merges = self._merges()
+        if str(batch_id) in {m["batch_id"] for m in merges}:
             return
-        clients = new.select("client").distinct()
-        if _exists(spark, self.hits_path):
-            old = (spark.read.parquet(self.hits_path)
-                        .where(F.col("bucket").isin(touched) & (F.col("batch_id") != str(batch_id))))
-            hits = old.select("client", "ts", "uri", "batch_id", "bucket").unionByName(new)
-        else:
-            hits = new
-        hits = hits.checkpoint()
-        first_new = new.groupBy("client").agg(F.min("ts").alias("_first"))
-        if _exists(spark, self.sessions_path):
-            stored = spark.read.parquet(self.sessions_path).where(F.col("bucket").isin(touched))
-            cut = self._cuts(stored, first_new)
-            client_hits = hits.join(cut, "client").where(F.col("ts") >= F.col("_cut"))
-            fresh = self._sessionize(client_hits.select("client", "ts", "uri")).withColumn("bucket", self._bucket())
-            replaced = stored.join(cut, "client", "left").where(
-                F.col("_cut").isNull() | (F.col("session_start") < F.col("_cut"))).drop("_cut")
-            sessions = replaced.unionByName(fresh)
-        else:
-            client_hits = hits.join(clients, "client", "left_semi")
-            sessions = self._sessionize(client_hits.select("client", "ts", "uri")).withColumn("bucket", self._bucket())
-        sessions = sessions.checkpoint()
-        (hits.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(self.hits_path))
-        (sessions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("bucket").parquet(self.sessions_path))
+        merge_id = uuid.uuid4().hex
+        (batch.select("client", "ts", "uri", F.lit(merge_id).alias("merge_id"), _day("ts").alias("day"))
+              .write.mode("append").partitionBy("day").parquet(self.hits_path))
+        slots = {day: slot for m in merges for day, slot in m["slots"].items()}
+        changed = self._replace_sessions([m["merge_id"] for m in merges] + [merge_id], slots)
+        self._finish(Row(len(merges), str(batch_id), merge_id, [tuple(r) for r in received], changed))
+
+    def _replace_sessions(self, merge_ids: list[str], slots: dict[int, int]) -> dict[int, int | None]:
+        """Write the days that the last of ``merge_ids`` changes to their other slots, and return these."""
+        spark = self.spark
+        if not _exists(spark, f"{self.hits_path}/_SUCCESS"):
+            return {}
+        hits = spark.read.schema("client string, ts timestamp, uri string, merge_id string, day int").parquet(self.hits_path)
+        first_new = hits.where(F.col("merge_id") == merge_ids[-1]).groupBy("client").agg(F.min("ts").alias("_first"))
+        live = {day: slot for day, slot in slots.items() if slot is not None}
+        stored = self._current(live)
+        cuts = self._cuts(stored, first_new).checkpoint()
+        earliest = cuts.agg(F.min("_cut").alias("ts")).select("ts", _day("ts").alias("day")).first()
+        if earliest["ts"] is None:
+            return {}
+        # The earliest cut leaves out whole days before the clients' own cuts are looked up.
+        merged = spark.createDataFrame([(m,) for m in merge_ids], "merge_id string")
+        from_cut = (hits.where(F.col("day") >= earliest["day"]).join(F.broadcast(merged), "merge_id", "left_semi")
+                        .join(cuts, "client").where(F.col("ts") >= F.col("_cut")))
+        fresh = self._sessionize(from_cut.select("client", "ts", "uri")).withColumn("day", _day("session_start")).checkpoint()
+        recent = stored.where(F.col("day") >= earliest["day"]).join(cuts, "client", "left")
+        is_old = F.coalesce(F.col("session_start") >= F.col("_cut"), F.lit(False))
+        old = recent.where(is_old).select(fresh.columns)
+        differing = (fresh.withColumn("_n", F.lit(1)).unionByName(old.withColumn("_n", F.lit(-1)))
+                          .groupBy(fresh.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0"))
+        days = [r["day"] for r in differing.select("day").distinct().collect()]
+        to_first = [day for day in days if live.get(day) == 1]
+        content = (recent.where(~is_old).select(fresh.columns).unionByName(fresh).where(F.col("day").isin(days))
+                         .withColumn("slot", F.when(F.col("day").isin(to_first), 0).otherwise(1 if live else 0)))
+        content = content.checkpoint()
+        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day", "slot").parquet(self.sessions_path))
+        written = {r["day"]: r["slot"] for r in content.select("day", "slot").distinct().collect()}
+        return {day: written.get(day) for day in days}
+
+    def _finish(self, merge: Row) -> None:
+        self.spark.createDataFrame([merge], MERGES).coalesce(1).write.mode("append").parquet(self.merges_path)
+
+    def missing(self, lo: int, hi: int) -> list[tuple[int, int]]:
+        """The parts of the range ``[lo, hi)`` of arrival time that no merge has covered yet."""
+        parts = []
+        for start, end in sorted((r["lo"], r["hi"]) for m in self._merges() for r in m["received"]):
+            if start > lo:
+                parts.append((lo, min(start, hi)))
+            lo = max(lo, end)
+            if lo >= hi:
+                break
+        return [(a, b) for a, b in [*parts, (lo, hi)] if a < b]
 
     def sessions(self) -> DataFrame:
-        """The current session table (without the bucket column)."""
-        df = self.spark.read.parquet(self.sessions_path)
-        return df.drop("bucket")
+        """The session table as of the last finished merge."""
+        slots = {day: slot for m in self._merges() for day, slot in m["slots"].items()}
+        return self._current({day: slot for day, slot in slots.items() if slot is not None}).drop("day")
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.sessions_path)
+        return _exists(self.spark, f"{self.merges_path}/_SUCCESS")
 
 
 def received_at_batches(page_hits: DataFrame, hours: int = 6) -> list[tuple]:
@@ -149,11 +197,22 @@ def received_at_batches(page_hits: DataFrame, hours: int = 6) -> list[tuple]:
     return [(r["lo"], r["lo"] + width) for r in starts]
 
 
+def merge_received(store: SessionStore, page_hits: DataFrame, lo: int, hi: int) -> None:
+    """Merge the hits that arrived in ``[lo, hi)``, except in parts of that range merged before.
+
+    Merge a range once it has passed: hits added to it afterwards are not looked for.
+    """
+    from clickstream.sources.tables import hits_from_table
+    parts = store.missing(lo, hi)
+    if parts:
+        t = F.unix_micros("received_at")
+        within = F.lit(False)
+        for start, end in parts:
+            within = within | ((t >= start) & (t < end))
+        store.merge(hits_from_table(page_hits.where(within)), f"received-{parts[0][0]}-{parts[-1][1]}", parts)
+
+
 def merge_by_received_at(store: SessionStore, page_hits: DataFrame, hours: int = 6) -> None:
     """Merge ``page_hits`` into ``store`` in ``received_at`` order, one range per batch."""
-    from clickstream.sources.tables import hits_from_table
-    t = F.unix_micros("received_at")
     for lo, hi in received_at_batches(page_hits, hours):
-        batch = page_hits.where((t >= lo) & (t < hi))
-        store.merge(hits_from_table(batch), f"received-{lo}-{hi}")
-
+        merge_received(store, page_hits, lo, hi)
