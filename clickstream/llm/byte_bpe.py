@@ -4,14 +4,14 @@ Text is cut by the tokenizer's split pattern, and each piece is merged on its
 own: starting from single bytes, the neighbouring pair that merges into the token
 of lowest rank is merged, again and again, until no pair can be.
 
-Most pieces repeat, so merging runs once per distinct piece of a block of texts.
-A block goes through three steps inside its task, without a shuffle:
+Most pieces repeat, so merging runs once per distinct piece of a task.  The task's texts
+go through three steps, block by block and without a shuffle:
 
-1. Cut the texts, number the distinct pieces, and list for each the ranks of the
+1. Cut the texts, number the distinct pieces, and list for each new one the ranks of the
    tokens that occur in its bytes, lowest first.  No other merge can apply to it.
-2. Fold those ranked merges over every distinct piece with Spark's higher-order
+2. Fold those ranked merges over every new piece with Spark's higher-order
    functions.  A literal map gives the pair of symbols that each rank merges.
-3. Put the resulting token ids in the order of each text.
+3. Put the resulting token ids, and those known from earlier blocks, in the order of each text.
 
 A symbol is one character, U+10000 plus the token's id, so that a merge is the
 replacement of two characters by one.
@@ -24,9 +24,7 @@ import hashlib
 import json
 import os
 import re
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 from operator import itemgetter
 
 import ahocorasick
@@ -43,8 +41,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ASCII_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 #: Texts are gathered into blocks of about this many characters.
 BLOCK_CHARS = 1_000_000
-#: Distinct pieces whose merges a task remembers from block to block.
-KNOWN_PIECES = 200_000
+#: With more distinct pieces than this, a task forgets them all and starts again with the next block.
+KNOWN_PIECES = 400_000
 _FIRST_SYMBOL = 0x10000
 
 
@@ -101,23 +99,34 @@ def _token_finder(ranks: dict[bytes, int]) -> ahocorasick.Automaton:
     return finder
 
 
-class _Merges(dict):
-    """Piece -> its symbols before merging, and the ranks of the merges that can apply to them, lowest first."""
+class _MergeFinder:
+    """Tells which merges can apply to a piece."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.tokens_in = ranks, _token_finder(ranks).iter
         self.single_bytes = {byte: _symbols([ranks[bytes([byte])]]) for byte in range(256)}
 
-    def __missing__(self, piece: str) -> tuple[str, list[int]]:
+    def prepare(self, piece: str) -> dict:
+        """The piece's symbols before merging, and the ranks of the merges that can apply to them, lowest first."""
         octets = piece.encode()
         whole = self.ranks.get(octets)
         if whole is not None:
-            entry = _symbols([whole]), []
-        else:
-            chars = octets.decode("latin-1")
-            entry = chars.translate(self.single_bytes), sorted(set(map(itemgetter(1), self.tokens_in(chars))))
-        self[piece] = entry
-        return entry
+            return {"piece": _symbols([whole]), "merges": []}
+        chars = octets.decode("latin-1")
+        return {"piece": chars.translate(self.single_bytes), "merges": sorted(set(map(itemgetter(1), self.tokens_in(chars))))}
+
+
+class _Numbers(dict):
+    """Piece -> its number, given in order of appearance.  ``new`` lists the pieces since the last block."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        self.new.append(piece)
+        return number
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
@@ -131,20 +140,17 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, merges = regex.compile(pattern).findall, _Merges(ranks)
+        find, merges = regex.compile(pattern).findall, _MergeFinder(ranks)
         find_ascii = re.compile(ASCII_SPLIT_PATTERN, re.ASCII).findall if pattern == SPLIT_PATTERN else find
-        ids, sizes, pieces, length, numbers = [], [], [], 0, defaultdict(count().__next__)
+        ids, sizes, pieces, length, numbers = [], [], [], 0, _Numbers()
 
         def block() -> pa.RecordBatch:
-            if len(merges) > KNOWN_PIECES:
-                merges.clear()
-            vocabulary = [merges[piece] for piece in numbers]
+            vocabulary, known = list(map(merges.prepare, numbers.new)), len(numbers) - len(numbers.new)
             return pa.RecordBatch.from_arrays([
                 pa.array([ids], pa.list_(id_arrow)), pa.array([np.array(sizes, np.int32).tobytes()], pa.binary()),
-                pa.array([np.concatenate(pieces).tobytes()], pa.binary()),
-                pa.array([[{"piece": p, "merges": m} for p, m in vocabulary]],
-                         pa.list_(pa.struct([("piece", pa.string()), ("merges", pa.list_(pa.int32()))])))],
-                names=["ids", "sizes", "pieces", "vocabulary"])
+                pa.array([np.concatenate(pieces).tobytes()], pa.binary()), pa.array([known], pa.int32()),
+                pa.array([vocabulary], pa.list_(pa.struct([("piece", pa.string()), ("merges", pa.list_(pa.int32()))])))],
+                names=["ids", "sizes", "pieces", "known", "vocabulary"])
 
         for batch in batches:
             id_arrow = batch.column(0).type
@@ -157,18 +163,23 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
                 length += len(text)
                 if length >= BLOCK_CHARS:
                     yield block()
-                    ids, sizes, pieces, length, numbers = [], [], [], 0, defaultdict(count().__next__)
+                    ids, sizes, pieces, length, numbers.new = [], [], [], 0, []
+                    if len(numbers) > KNOWN_PIECES:
+                        numbers = _Numbers()
         if ids:
             yield block()
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)  # of all numbered pieces
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, merged = batch.column("ids")[row].values, batch.column("merged")[row].values.to_pylist()
                 sizes = np.frombuffer(batch.column("sizes")[row].as_py(), np.int32)
                 pieces = np.frombuffer(batch.column("pieces")[row].as_py(), np.int32)
-                tokens = np.frombuffer("".join(merged).encode("utf-32-le"), np.int32) - _FIRST_SYMBOL
-                lengths = np.array([len(piece) for piece in merged], np.int64)
+                if batch.column("known")[row].as_py() == 0:
+                    tokens, lengths = tokens[:0], lengths[:0]
+                tokens = np.concatenate([tokens, np.frombuffer("".join(merged).encode("utf-32-le"), np.int32) - _FIRST_SYMBOL])
+                lengths = np.concatenate([lengths, np.fromiter(map(len, merged), np.int64, len(merged))])
                 firsts = np.cumsum(lengths) - lengths
                 ends = np.concatenate([[0], np.cumsum(lengths[pieces])])
                 order = np.repeat(firsts[pieces] - ends[:-1], lengths[pieces]) + np.arange(ends[-1])
@@ -178,9 +189,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
                     names=[id_col, "token_ids"])
 
     blocks = docs.select(id_col, text_col).mapInArrow(
-        cut, f"ids array<{id_type}>, sizes binary, pieces binary, vocabulary array<struct<piece:string,merges:array<int>>>")
+        cut, f"ids array<{id_type}>, sizes binary, pieces binary, known int, vocabulary array<struct<piece:string,merges:array<int>>>")
     merged = F.transform("vocabulary", lambda entry: fold_merges(entry["piece"], entry["merges"], ranks))
-    return (blocks.select("ids", "sizes", "pieces", merged.alias("merged"))
+    return (blocks.select("ids", "sizes", "pieces", "known", merged.alias("merged"))
             .mapInArrow(reassemble, f"`{id_col}` {id_type}, token_ids array<int>"))
 
 

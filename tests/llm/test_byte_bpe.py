@@ -29,8 +29,10 @@ def random_texts(n):
     return ["".join(rng.choices(alphabet, k=rng.randrange(400))) for _ in range(n)]
 
 
-def test_same_ids_as_the_library_and_exact_round_trip(spark, ranks, library, monkeypatch):
-    monkeypatch.setattr(bpe, "BLOCK_CHARS", 30_000)  # many blocks
+@pytest.mark.parametrize("block_chars, known_pieces", [(2_000, 400_000), (2_000, 300), (30_000, 0)])
+def test_same_ids_as_the_library_and_exact_round_trip(spark, ranks, library, monkeypatch, block_chars, known_pieces):
+    monkeypatch.setattr(bpe, "BLOCK_CHARS", block_chars)
+    monkeypatch.setattr(bpe, "KNOWN_PIECES", known_pieces)
     texts = ODD + ["".join(map(chr, range(128))) * 2, "a\x1c\x1d b\x0b\x0c \r\n x'S 'll_1"] + random_texts(400)
     docs = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(texts)], "doc_id long, text string, token_ids array<int>")
     encoded = bpe.encode_texts(docs, ranks)
