@@ -12,6 +12,7 @@ record only.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -30,6 +31,10 @@ RECORDS_PER_FILE = 2000
 #: Groups of equal pages above this size are few enough to broadcast, and are not shuffled together.
 LARGE_GROUP = 10_000
 _GZIP_START = b"\x1f\x8b\x08"
+#: Spark's text files need a separator between values.  This one holds no data in a gzipped archive.
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
+#: Compressed bytes that the reader hands on at a time.
+_CHUNK = 1 << 16
 _NEXT_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 
 
@@ -83,19 +88,27 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, comp
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the
     largest id is the response and the others revisit it.  A null html is an empty payload,
     and a null url is left out.  ``page_id`` must be a whole number, unique and not null.
-    With ``compression="gzip"`` each file is one gzip member.
+    With ``compression="gzip"`` each record is a gzip member of its own, so that damage to one
+    leaves the others readable.
     """
+    if compression not in ("none", "gzip"):
+        raise ValueError(f"archives are plain or gzipped, not {compression!r}")
+    gzipped = compression == "gzip"
     marked = _with_response(pages.select("page_id", "url", "html"), min_revisit_bytes)
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             refers_to = [None if pd.isna(target) else int(target) for target in batch["refers_to"]]
-            yield pd.DataFrame({"value": [record_text(*row) for row in zip(
-                batch["page_id"], batch["url"], batch["html"], refers_to)]}, dtype=object)
+            records = [record_text(*row) for row in zip(batch["page_id"], batch["url"], batch["html"], refers_to)]
+            if gzipped:
+                records = [gzip.compress((record + RECORD_END).encode(), mtime=0) for record in records]
+            yield pd.DataFrame({"value": records}, dtype=object)
 
-    records = marked.select("page_id", "url", "html", "refers_to").mapInPandas(render, "value string")
-    (records.write.option("lineSep", RECORD_END).option("compression", compression)
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    records = (marked.select("page_id", "url", "html", "refers_to")
+               .mapInPandas(render, "value binary" if gzipped else "value string").select(F.col("value").cast("string")))
+    # In this encoding every character of the separator is written as one byte; values are written as they are.
+    (records.write.option("lineSep", _EMPTY_MEMBER.decode("latin-1") if gzipped else RECORD_END)
+     .option("encoding", "ISO-8859-1").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
 def _parse_record(data: bytes, start: int) -> tuple[int, dict[str, str], bytes] | None:
@@ -125,12 +138,15 @@ def _parse_record(data: bytes, start: int) -> tuple[int, dict[str, str], bytes]
 
 def _gzip_member(data: bytes, start: int) -> tuple[int, bytes] | None:
     """End and content of the gzip member at ``start``, or None if it is damaged or cut off."""
-    inflater = zlib.decompressobj(wbits=31)
+    inflater, content, at = zlib.decompressobj(wbits=31), [], start
     try:
-        content = inflater.decompress(memoryview(data)[start:])
+        while at < len(data) and not inflater.eof:
+            chunk = data[at:at + _CHUNK]
+            content.append(inflater.decompress(chunk))
+            at += len(chunk)
     except zlib.error:
         return None
-    return (len(data) - len(inflater.unused_data), content) if inflater.eof else None
+    return (at - len(inflater.unused_data), b"".join(content)) if inflater.eof else None
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | None]]:

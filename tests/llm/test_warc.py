@@ -56,6 +56,21 @@ def test_round_trip_with_revisits(spark, tmp_path, monkeypatch, large_group):
             assert bytes(rows[page_id].payload) == (b"" if page_id in revisits else payload)
 
 
+def test_damage_to_a_gzipped_archive_costs_one_record(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "http://a", f"page {i} " * 50) for i in range(40)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "whole"), compression="gzip")
+    (tmp_path / "damaged").mkdir()
+    lost = 0
+    for i, archive in enumerate(sorted((tmp_path / "whole").glob("part-*"))):
+        data = bytearray(archive.read_bytes())
+        record = [r for r in warc.salvage(bytes(data)) if r[2]][0]
+        data[record[0] + record[1] // 2] ^= 255  # made-up damage in the middle of a record
+        (tmp_path / "damaged" / f"part-{i}").write_bytes(data)
+        lost += 1
+    rows = warc.read_archives(spark, str(tmp_path / "damaged")).collect()
+    assert lost and sum(r.damaged for r in rows) == lost and sum(not r.damaged for r in rows) == 40 - lost
+
+
 def test_all_pages_come_back(spark, root):
     pages = spark.read.parquet(os.path.join(root, "odd", "pages.parquet")).collect()
     latest = {}
