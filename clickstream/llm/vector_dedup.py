@@ -6,11 +6,11 @@ cells, epsilon wide, that they fall in on their leading principal dimensions.  I
 order an interval of vectors covers a compact box, and two intervals whose boxes are
 more than epsilon apart hold no links at all.
 
-The sorted sequence is cut into blocks.  Pairs of blocks that may hold links are found
-by joining the blocks' boxes on grid cells, and each pair is one unit of work.  There
-the intervals are halved recursively, skipping distant ones, until they are small
-enough for a matrix product.  A pair of blocks hands on link counts and one link per
-vector instead of all pairs.  Equal vectors are compared once.
+The sorted sequence is cut into blocks, and neighbouring blocks form stretches.  Pairs of
+stretches that may hold links are found by joining the blocks' boxes on grid cells, and each
+pair is one unit of work.  There the intervals are halved recursively, skipping distant
+ones, until they are small enough for a matrix product.  A pair hands on link counts and one
+link per vector instead of all pairs.  Equal vectors are compared once.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from math import ceil, sqrt
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstream.llm.components import connected_components, local_roots
@@ -29,6 +29,8 @@ from clickstream.runtime import ensure_checkpoint_dir
 
 GRID_DIMENSIONS = 6
 BLOCK_ROWS = 4096
+#: Vectors in a stretch, about: a vector is copied once for each stretch that it is compared with.
+STRETCH_ROWS = 16_384
 LEAF_ROWS = 512
 #: Products in single precision this close to the threshold are computed again in double precision.
 MARGIN = 1e-5
@@ -95,16 +97,23 @@ def _sorted_blocks(vectors: DataFrame, axes: np.ndarray, epsilon: float, rows: i
             .mapInPandas(pack, "block long, low array<double>, high array<double>, ids binary, copies binary, units binary"))
 
 
-def _near_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
-    """Pairs ``a <= b`` of blocks whose boxes are within epsilon, joined on cells of the first two dimensions."""
+def _in_stretches(blocks: DataFrame) -> DataFrame:
+    """Add ``stretch``, from the number of vectors in earlier blocks.  Only block sizes pass through the window."""
+    sizes = blocks.select("block", (F.octet_length("ids") / 8).alias("rows"))
+    earlier = F.sum("rows").over(Window.orderBy("block")) - F.col("rows")
+    return blocks.join(sizes.select("block", F.floor(earlier / STRETCH_ROWS).alias("stretch")), "block")
+
+
+def _near_stretches(blocks: DataFrame, epsilon: float) -> DataFrame:
+    """Pairs ``a <= b`` of stretches with blocks within epsilon, joined on cells of the first two dimensions."""
     def cells(i: int, reach: int) -> Column:
         low, high = F.floor(F.get("low", F.lit(i)) / epsilon), F.floor(F.get("high", F.lit(i)) / epsilon)
         return F.explode(F.sequence(low - reach, high + reach))
 
     def boxes(name: str, reach: int) -> DataFrame:
-        box = blocks.select("block", "low", "high").withColumn("x", cells(0, reach))
+        box = blocks.select("stretch", "low", "high").withColumn("x", cells(0, reach))
         box = box.withColumn("y", cells(1, reach)) if axes_count > 1 else box.withColumn("y", F.lit(0))
-        return box.select("x", "y", F.col("block").alias(name), F.col("low").alias(f"low_{name}"), F.col("high").alias(f"high_{name}"))
+        return box.select("x", "y", F.col("stretch").alias(name), F.col("low").alias(f"low_{name}"), F.col("high").alias(f"high_{name}"))
 
     first = blocks.select(F.size("low").alias("n")).first()
     axes_count = first["n"] if first else 1
@@ -114,8 +123,8 @@ def _near_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
             .where(gap <= epsilon ** 2 * (1 + 1e-9)).select("a", "b").distinct())
 
 
-class _BlockJoin:
-    """Links between two blocks, or within one: counts per vector and the groups they form."""
+class _StretchJoin:
+    """Links between two stretches, or within one: counts per vector and the groups they form."""
 
     def __init__(self, first: np.ndarray, second: np.ndarray | None, copies: np.ndarray, axes: np.ndarray,
                  min_cosine: float) -> None:
@@ -159,23 +168,20 @@ def _links(vectors: DataFrame, size: int, min_cosine: float) -> DataFrame:
     """``id, links, root`` for distinct vectors ``id, vector, copies`` of one length."""
     epsilon, rows = sqrt(2 - 2 * min_cosine), vectors.count()
     axes = _principal_axes(vectors, size)
-    blocks = _sorted_blocks(vectors, axes, epsilon, rows).checkpoint()
-    pairs = _near_blocks(blocks, epsilon).checkpoint()
-    packed = [F.struct("ids", "copies", "units").alias(name) for name in ("first", "second")]
-    work = (pairs.join(blocks.select(F.col("block").alias("a"), packed[0]), "a")
-            .join(blocks.select(F.col("block").alias("b"), packed[1]), "b").repartition(max(1, pairs.count()), "a", "b"))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for a, b, first, second in zip(batch["a"], batch["b"], batch["first"], batch["second"]):
-                sides = [first] if a == b else [first, second]
-                ids, copies = (np.concatenate([np.frombuffer(side[k], np.int64) for side in sides]) for k in ("ids", "copies"))
-                units = [np.frombuffer(side["units"]).reshape(-1, size) for side in sides]
-                found = _BlockJoin(units[0], units[1] if a != b else None, copies, axes, min_cosine)
-                hit = found.links > 0
-                yield pd.DataFrame({"id": ids[hit], "links": found.links[hit], "root": ids[found.root[hit]]})
-
-    return work.mapInPandas(search, "id long, links long, root long")
+    blocks = _in_stretches(_sorted_blocks(vectors, axes, epsilon, rows).checkpoint()).checkpoint()
+    work = (_near_stretches(blocks, epsilon).withColumn("stretch", F.explode(F.array_distinct(F.array("a", "b"))))
+            .join(blocks.select("stretch", "block", "ids", "copies", "units"), "stretch"))
+
+    def search(pair: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
+        blocks = blocks.sort_values("block")
+        ids, copies = (np.frombuffer(b"".join(blocks[name]), np.int64) for name in ("ids", "copies"))
+        units = np.frombuffer(b"".join(blocks["units"])).reshape(-1, size)
+        first = sum(map(len, blocks["ids"][blocks["stretch"] == pair[0]])) // 8
+        found = _StretchJoin(units[:first], units[first:] if first < len(units) else None, copies, axes, min_cosine)
+        hit = found.links > 0
+        return pd.DataFrame({"id": ids[hit], "links": found.links[hit], "root": ids[found.root[hit]]})
+
+    return work.groupBy("a", "b").applyInPandas(search, "id long, links long, root long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, id_col: str = "vec_id",

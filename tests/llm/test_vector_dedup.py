@@ -33,6 +33,7 @@ def slow(rows, min_cosine):
 @pytest.mark.parametrize("block,leaf", [(4096, 512), (64, 16)])
 def test_equals_all_pairs(spark, monkeypatch, block, leaf):
     monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", block)
+    monkeypatch.setattr(vector_dedup, "STRETCH_ROWS", 2 * block)
     monkeypatch.setattr(vector_dedup, "LEAF_ROWS", leaf)
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(40, 12))
