@@ -58,15 +58,11 @@ def ngram_model(texts: DataFrame) -> np.ndarray:
 
 
 def log_weights(docs: DataFrame, ratio: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """``id, log_weight``: mean log ratio of a text's n-grams times the square root of their number.
-
-    The plain sum would let length decide: a long text's noise outweighs a short text's signal.
-    """
+    """``id, log_weight``: log of how much likelier a text's n-grams are under the first model than under the second."""
     @F.pandas_udf("double")
     def weigh(texts: pd.Series) -> pd.Series:
         known = _Hashes()
-        buckets = (ngram_buckets(text, known) for text in texts)
-        return pd.Series([ratio[b].sum() / np.sqrt(len(b)) if len(b) else 0.0 for b in buckets], dtype=float)
+        return pd.Series([ratio[ngram_buckets(text, known)].sum() for text in texts], dtype=float)
 
     return docs.select(F.col(id_col).alias("id"), weigh(F.col(text_col)).alias("log_weight"))
 

@@ -1,10 +1,12 @@
 """Importance resampling: exact top rows, sampling proportions, held-out quality."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
-from clickstream.llm.resample import largest, quality_sample, resample
+from clickstream.llm.resample import BUCKETS, _Hashes as Hashes, largest, ngram_buckets, quality_sample, resample
 
 
 @pytest.mark.parametrize("values", [[0.0] * 50, [1e9] + [random.Random(1).gauss(0, 1) for _ in range(25_000)],
@@ -30,6 +32,25 @@ def test_sample_resembles_the_target(spark):
     assert resample(table.limit(0), good, 0.5).count() == 0 and resample(table, good.limit(0), 1.0).count() == len(docs)
 
 
+def test_weights_are_log_likelihood_ratios(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("one two three four, five six".split(), k=rng.randrange(40))) for _ in range(60)]
+    good = texts[:20]
+
+    def log_probability(corpus):
+        counts = Counter(b for text in corpus for b in ngram_buckets(text, Hashes()).tolist())
+        return lambda b: math.log((counts[b] + 1) / (sum(counts.values()) + BUCKETS))
+
+    target, raw = log_probability(good), log_probability(texts)
+    drawn = resample(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"),
+                     spark.createDataFrame([(t,) for t in good], "text string"), 1.0)
+    found = {r.doc_id: r.log_weight for r in drawn.collect()}
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        buckets = ngram_buckets(text, Hashes()).tolist()
+        assert math.isclose(found[i], sum(target(b) - raw(b) for b in buckets), abs_tol=1e-9)
+
+
 def test_good_documents_are_kept(spark, root):
     kept = {r.doc_id for r in quality_sample(spark, f"{root}/sf0.01").collect()}
     labels = spark.read.parquet(f"{root}/sf0.01/labels.parquet").collect()
