@@ -1,22 +1,23 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-An insult does not weigh the same in every clause: aimed at someone it counts more,
-denied or quoted it counts less.  Each of these effects is a small transducer that reads
-the classes of a clause's words and puts a factor on each insult or threat.  Composed, they are
-one machine that reads a clause once and gives its weight.
+An insult or a threat does not weigh the same in every clause: aimed at someone it counts more,
+denied or quoted it counts less.  Five small transducers read the classes of a clause's
+words.  Two match patterns, insults and threats against a person; three put a factor on
+what the others match: targets, negations and reported speech.  Composed, they are one
+machine that reads a clause once and gives its weight.
 
 The insults are learnt: words and word beginnings that labelled toxic documents have and
-clean ones don't.  Word beginnings cover inflected and compounded forms.  Targets,
-negations, threats and reporting verbs are short lists.  The labelled rows that the
-lexicon was not learnt from calibrate the score.
+clean ones don't.  Word beginnings cover inflected and compounded forms.  The other classes
+are short lists.  The labelled rows that the lexicon was not learnt from calibrate the score.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import product
+from dataclasses import dataclass, field
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -26,16 +27,20 @@ from pyspark.sql import functions as F
 from clickstream.llm.language_id import held_out
 from clickstream.llm.resample import labelled_sample
 
-#: Word classes that the grammar reads.
-OTHER, BREAK, TARGET, NEGATION, REPORT, THREAT, INSULT = range(7)
-#: Function words of English, German, French and Spanish that change what an insult means.
+#: Word classes that the grammar reads.  A person can suffer a threat; a subject is someone spoken about.
+OTHER, BREAK, SUBJECT, PERSON, NEGATION, REPORT, INTENT, VIOLENCE, INSULT = range(9)
+#: Function words and verbs of English, German, French and Spanish; a hyphen stands for any ending.
 WORD_CLASSES = {
-    TARGET: "you your he she they are is du ihr sie er bist seid ist sind tu vous il elle ils es est êtes sont tú usted él ella ellos eres son",
+    SUBJECT: "your he she they are is du ihr er bist seid ist sind tu il elle ils es est êtes sont tú usted él ella ellos eres son",
+    PERSON: "you him her them dich euch ihn sie te toi vous lui les ti os lo los las",
     NEGATION: "not no never isn aren without nicht kein keine nie ohne ne pas jamais sans non nunca jamás sin",
     REPORT: "said says wrote called quoted claimed sagte schrieb nannte zitierte dit écrit appelé cité dijo escribió llamó citó",
-    THREAT: "kill hurt destroy töten verletzen zerstören tuer blesser détruire matar herir destruir",
+    INTENT: "will ll shall going gonna werde wird werden vais va allons voy vamos",
+    VIOLENCE: "kill kill- hurt hurt- stab strangl- destroy murder töten umbring- verletz- zerstör- tuer blesser détruire "
+              "matar matar- herir herir- destruir destruir-",
 }
-THREAT_WEIGHT = 0.5
+#: What a threat weighs, and an insult that follows another one at once, relative to the first.
+THREAT_WEIGHT, REPEATED = 2.0, 0.5
 #: Labelled documents that scores are learnt from, at most about this many.
 LABELLED_ROWS = 30_000
 BEGINNINGS = range(4, 8)
@@ -46,35 +51,69 @@ _TOKENS = re.compile(r"[^\W\d_]+|[.!?;\n]")
 
 @dataclass(frozen=True)
 class Transducer:
-    """States from 0, moves by ``(state, class)`` (else ``otherwise``), and the factor each state puts on an insult."""
+    """States from 0 and moves by ``(state, class)``, else by ``otherwise``.
+
+    A move can match a pattern: ``insults`` says how much of an insult's own weight counts in each
+    state, ``threats`` what a move by ``(state, class)`` adds.  ``factors`` multiply what
+    is matched in each state, and ``final`` all of the clause by the state that it ends in.
+    """
 
-    factors: tuple[float, ...]
     moves: dict[tuple[int, int], int]
     otherwise: tuple[int, ...]
+    insults: tuple[float, ...] | None = None
+    threats: dict[tuple[int, int], float] = field(default_factory=dict)
+    factors: tuple[float, ...] | None = None
+    final: tuple[float, ...] | None = None
 
     def move(self, state: int, word_class: int) -> int:
         return self.moves.get((state, word_class), self.otherwise[state])
 
 
-#: A target within the clause doubles what follows.
-AIMED = Transducer((1.0, 2.0), {(0, TARGET): 1}, (0, 1))
+def together(classes: tuple[int, ...], gap: int, weight: float) -> Transducer:
+    """Matches when words of all ``classes`` have been read, in any order, at most ``gap`` words apart."""
+    parts = [frozenset(found) for n in range(1, len(classes)) for found in combinations(classes, n)]
+    states = [(frozenset(), 0), *product(parts, range(gap))]  # what was found, and the words read since
+    number = {state: i for i, state in enumerate(states)}
+    moves, threats = {}, {}
+    for (found, _), i in number.items():
+        for c in classes:
+            moves[i, c] = number.get((found | {c}, 0), 0)
+            if len(found | {c}) == len(classes):
+                threats[i, c] = weight
+    return Transducer(moves, tuple(number.get((found, since + 1), 0) for found, since in states), threats=threats)
+
+
+#: Insults in a row are one insult, made stronger by each further word.
+INSULTS = Transducer({(0, INSULT): 1, (1, INSULT): 1}, (0, 0), insults=(1.0, REPEATED))
+#: A threat announces violence against a person; languages order the three differently.
+THREATS = together((INTENT, VIOLENCE, PERSON), 3, THREAT_WEIGHT)
+#: A clause with a target, before or after the insult, counts twice.
+AIMED = Transducer({(0, SUBJECT): 1, (0, PERSON): 1}, (0, 1), final=(1.0, 2.0))
 #: A negation covers the three words after it.
-DENIED = Transducer((1.0, 0.5, 0.5, 0.5), {(state, NEGATION): 3 for state in range(4)}, (0, 0, 1, 2))
+DENIED = Transducer({(state, NEGATION): 3 for state in range(4)}, (0, 0, 1, 2), factors=(1.0, 0.5, 0.5, 0.5))
 #: A reporting verb makes the rest of the clause someone else's words.
-REPORTED = Transducer((1.0, 0.7), {(0, REPORT): 1}, (0, 1))
+REPORTED = Transducer({(0, REPORT): 1}, (0, 1), factors=(1.0, 0.7))
 
 
 def compose(*machines: Transducer) -> Transducer:
-    """One machine that runs all of them side by side and multiplies their factors."""
-    states = list(product(*(range(len(m.factors)) for m in machines)))
+    """One machine that runs all of them side by side, adds what they match and multiplies their factors."""
+    states = list(product(*(range(len(m.otherwise)) for m in machines)))
     number = {state: i for i, state in enumerate(states)}
-    moves = {(number[state], c): number[tuple(m.move(s, c) for m, s in zip(machines, state))]
-             for state in states for c in range(INSULT + 1)}
-    factors = tuple(float(np.prod([m.factors[s] for m, s in zip(machines, state)])) for state in states)
-    return Transducer(factors, moves, tuple(moves[i, OTHER] for i in range(len(states))))
+    moves, threats, insults, factors, final = {}, {}, [], [], []
+    for i, state in enumerate(states):
+        each = list(zip(machines, state))
+        factor = math.prod(m.factors[s] for m, s in each if m.factors)
+        factors.append(factor)
+        insults.append(factor * sum(m.insults[s] for m, s in each if m.insults))
+        final.append(math.prod(m.final[s] for m, s in each if m.final))
+        for c in range(INSULT + 1):
+            moves[i, c] = number[tuple(m.move(s, c) for m, s in each)]
+            threats[i, c] = factor * sum(m.threats.get((s, c), 0.0) for m, s in each)
+    return Transducer(moves, tuple(moves[i, OTHER] for i in range(len(states))), tuple(insults), threats,
+                      tuple(factors), tuple(final))
 
 
-GRAMMAR = compose(AIMED, DENIED, REPORTED)
+GRAMMAR = compose(INSULTS, THREATS, AIMED, DENIED, REPORTED)
 
 
 class _Lexicon(dict):
@@ -88,14 +127,14 @@ class _Lexicon(dict):
     def __missing__(self, word: str) -> tuple[int, float]:
         if len(self) > 1_000_000:
             self.clear()
-        weight = max((self.insults.get(form, 0.0) for form in word_forms(word)), default=0.0)
+        forms = word_forms(word)
+        weight = max(self.insults.get(form, 0.0) for form in forms)
         if weight:
             found = INSULT, weight
         elif word in ".!?;\n":
             found = BREAK, 0.0
         else:
-            c = self.fixed.get(word, OTHER)
-            found = c, THREAT_WEIGHT if c == THREAT else 0.0
+            found = next((self.fixed[form] for form in forms if form in self.fixed), OTHER), 0.0
         self[word] = found
         return found
 
@@ -112,22 +151,22 @@ class ToxicityModel:
     shift: float = -3.0
 
     def clause_weights(self, text: str | None, lexicon: _Lexicon) -> list[float]:
-        """Weight of every clause that holds an insult or a threat, over the whole text."""
+        """Weight of every clause in which the grammar matches something, over the whole text."""
         read = list(map(lexicon.__getitem__, _TOKENS.findall(text.lower()))) if text else []
         classes = np.fromiter((c for c, _ in read), np.int8, len(read))
         breaks = np.flatnonzero(classes == BREAK)
         weights, done = [], -1
-        for hit in np.flatnonzero(classes >= THREAT).tolist():
+        for hit in np.flatnonzero(classes >= VIOLENCE).tolist():
             if hit < done:
                 continue
             at = int(np.searchsorted(breaks, hit))
             start, done = int(breaks[at - 1]) + 1 if at else 0, int(breaks[at]) if at < len(breaks) else len(read)
             state, total = 0, 0.0
             for word_class, weight in read[start:done]:
-                if word_class >= THREAT:
-                    total += weight * GRAMMAR.factors[state]
+                total += weight * GRAMMAR.insults[state] if word_class == INSULT else GRAMMAR.threats[state, word_class]
                 state = GRAMMAR.moves[state, word_class]
-            weights.append(total)
+            if total:
+                weights.append(total * GRAMMAR.final[state])
         return weights
 
     def evidence(self, text: str | None, lexicon: _Lexicon) -> float:
@@ -158,12 +197,13 @@ def learn(labelled: DataFrame, min_documents: int = 3) -> ToxicityModel:
     totals = {r["toxic"]: r["count"] for r in teach.groupBy("toxic").count().collect()}
     if set(totals) != {0, 1}:
         return ToxicityModel({})
-    # An insult is far commoner in toxic documents than chance and rare words explain.
+    # An insult is far commoner in toxic documents than chance and rare words explain.  Each form stands in
+    # 0.5 % of them, so the number of forms is at most 200 times those of a mean toxic document.
     telling = (teach.select("text", "toxic").mapInPandas(count, "form string, clean long, toxic long")
                .groupBy("form").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
                .where((F.col("toxic") >= F.greatest(F.lit(min_documents), F.lit(totals[1] * 0.005)))
                       & (F.col("toxic") / totals[1] > 20 * (F.col("clean") + 0.2) / totals[0]))
-               .orderBy(F.desc("toxic"), "form").limit(20_000).toPandas())
+               .toPandas())
     odds = np.log((telling["toxic"] + 0.5) / totals[1]) - np.log((telling["clean"] + 0.5) / totals[0])
     model = ToxicityModel(dict(zip(telling["form"], odds.clip(lower=0.1).tolist())))
     return _calibrate(model, rows.where("part = 0"))
