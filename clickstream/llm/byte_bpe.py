@@ -198,22 +198,14 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
 def decode_tokens(token_ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that an array of token ids stands for: the tokens' own bytes, one after another.
 
-    Null for a null array.  An id outside the rank file is an error.
+    Null for a null array.  A null id or one outside the rank file is an error.
     """
-    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+    tokens: list[str | None] = [None] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
-        tokens[rank] = token
-
-    @F.arrow_udf("binary")
-    def decode(arrays: pa.Array) -> pa.Array:
-        pieces = pa.array(tokens, pa.large_binary()).take(arrays.flatten())
-        sizes = arrays.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        token_ends = np.frombuffer(pieces.buffers()[1], np.int64)[:len(pieces) + 1]
-        offsets = token_ends[np.concatenate([[0], np.cumsum(sizes)])].astype(np.int32)
-        joined = pa.Array.from_buffers(pa.binary(), len(arrays), [None, pa.py_buffer(offsets), pieces.buffers()[2]])
-        return pa.compute.if_else(arrays.is_valid(), joined, None)
-
-    return decode(token_ids)
+        tokens[rank] = token.hex()
+    pieces = F.from_json(F.lit(json.dumps(tokens)), "array<string>")
+    unknown = F.raise_error(F.lit("token id outside the rank file"))
+    return F.unhex(F.array_join(F.transform(token_ids, lambda i: F.coalesce(F.get(pieces, i), unknown)), ""))
 
 
 @F.arrow_udf(StringType())

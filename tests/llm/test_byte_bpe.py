@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 import tiktoken
 
+from pyspark.sql import functions as F
+
 from clickstream.llm import byte_bpe as bpe
 
 ODD = [None, "", " ", "\n\n  \t x", "don't we'LL it's", "a" * 5000, "!?" * 3000 + "　 end", "Ünïcode ñandú 漢字かな 🎉🎉",
@@ -60,6 +62,9 @@ def test_empty_table_null_ids_and_null_arrays(spark, ranks):
     assert [tuple(r) for r in bpe.encode_texts(spark.createDataFrame([(None, None)], schema), ranks).collect()] == [(None, [])]
     arrays = spark.createDataFrame([([],), (None,), ([0, 1],)], "ids array<int>")
     assert [r[0] for r in arrays.select(bpe.decode_tokens(arrays.ids, ranks)).collect()] == [b"", None, b'!"']
+    for wrong in ([0, None], [max(ranks.values()) + 1], [-1]):
+        with pytest.raises(Exception, match="outside the rank file"):
+            spark.createDataFrame([(wrong,)], "ids array<int>").select(bpe.decode_tokens(F.col("ids"), ranks)).collect()
 
 
 def test_a_file_that_is_no_bpe_is_refused():
