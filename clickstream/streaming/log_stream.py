@@ -22,14 +22,17 @@ from pyspark.sql import functions as F
 
 from clickstream.functions.logline import parse_lines
 from clickstream.operators.load import MINUTE_US, utc_floor
+from clickstream.operators.metrics import global_rank
 from clickstream.plans.session_store import _exists
-from clickstream.runtime import ensure_checkpoint_dir
+from clickstream.runtime import ensure_checkpoint_dir, written_once
+from clickstream.sources.logs import spread_positions
 
 LINE_COLUMNS = ["log_file", "line_no", "line"]
 
 POSITION_SCHEMA = "log_file string, line_no int, batch_id string"
 QUARANTINE_SCHEMA = "log_file string, line_no int, line string, reject_reason string, batch_id string"
 MINUTE_SCHEMA = "minute timestamp, client string, n bigint, batch_id string"
+REGISTRY_SCHEMA = "delivery_id bigint, log_file string, ingested boolean, batch_id string"
 
 
 def _write_batch(df: DataFrame, path: str) -> None:
@@ -37,8 +40,9 @@ def _write_batch(df: DataFrame, path: str) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
-def delivery_batch(delivery_id: Column) -> Column:
-    return F.concat(F.lit("delivery-"), delivery_id.cast("string"))
+def registered_batch() -> Column:
+    """The partition that a registry row's delivery was stored in; old registries gave each delivery its own."""
+    return F.coalesce("batch_id", F.concat(F.lit("delivery-"), F.col("delivery_id").cast("string")))
 
 
 class LineStore:
@@ -80,27 +84,42 @@ class LineStore:
         seen = self._seen_positions(batch.select("log_file").distinct(), batch_id)
         if seen is not None:
             batch = batch.join(seen, ["log_file", "line_no"], "left_anti")
-        self._store(batch.withColumn("batch_id", F.lit(batch_id)))
+        for name, rows in self._outputs(parse_lines(batch).checkpoint()).items():
+            _write_batch(rows.withColumn("batch_id", F.lit(batch_id)), self._part(name))
+
+    def registry(self) -> DataFrame:
+        """Deliveries processed so far: ``delivery_id, log_file, ingested, batch_id``."""
+        if not _exists(self.spark, self._part("registry")):
+            return self.spark.createDataFrame([], REGISTRY_SCHEMA)
+        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self._part("registry"))
+
+    def next_batch(self) -> str:
+        """Name of the batch after those in the registry; a batch that was stopped gives its name to the next."""
+        return f"batch-{self.registry().where('ingested').select(registered_batch()).distinct().count()}"
 
     def merge_deliveries(self, lines: DataFrame) -> None:
-        """Parse and store lines ``log_file, line_no, line, delivery_id``, one partition per delivery.
+        """Parse and store lines ``log_file, line_no, line, delivery_id`` as the next batch.
 
         The caller hands in each file from one delivery only, so stored positions need
-        no lookup, and storing a delivery again replaces what it stored before.
+        no lookup.  The batch's partitions are replaced whole, with all that a stopped
+        batch may have left there.  Lines are parsed where they are read, and only
+        rejected ones are kept as text.
         """
-        batch = lines.select(*LINE_COLUMNS, "delivery_id").dropDuplicates(["log_file", "line_no"])
-        self._store(batch.withColumn("batch_id", delivery_batch(F.col("delivery_id"))), ("delivery_id",))
-
-    def _store(self, batch: DataFrame, extra_cols: tuple[str, ...] = ()) -> None:
-        parsed = parse_lines(batch).checkpoint()
+        parsed = parse_lines(spread_positions(lines.select(*LINE_COLUMNS, "delivery_id")))
+        slim = parsed.select("log_file", "line_no", "client", "ts", "uri", "delivery_id", "reject_reason",
+                             F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"))
+        batch_id = self.next_batch()
+        for name, rows in self._outputs(written_once(slim.dropDuplicates(["log_file", "line_no"]), "parsed-lines"),
+                                        ("delivery_id",)).items():
+            rows.write.mode("overwrite").parquet(f"{self._part(name)}/batch_id={batch_id}")
+
+    def _outputs(self, parsed: DataFrame, extra_cols: tuple[str, ...] = ()) -> dict[str, DataFrame]:
         kept = parsed.where(F.col("reject_reason").isNull())
-        _write_batch(kept.select("log_file", "line_no", "client", "ts", "uri", *extra_cols, "batch_id"),
-                     self._part("hits"))
-        _write_batch(parsed.where(F.col("reject_reason").isNotNull())
-                           .select("log_file", "line_no", "line", "reject_reason", "batch_id"), self._part("quarantine"))
-        minutes = (kept.groupBy(utc_floor(F.col("ts"), MINUTE_US).alias("minute"), "client", "batch_id")
-                       .agg(F.count(F.lit(1)).alias("n")))
-        _write_batch(minutes, self._part("minutes"))
+        return {
+            "hits": kept.select("log_file", "line_no", "client", "ts", "uri", *extra_cols),
+            "quarantine": parsed.where(F.col("reject_reason").isNotNull()).select("log_file", "line_no", "line", "reject_reason"),
+            "minutes": kept.groupBy(utc_floor(F.col("ts"), MINUTE_US).alias("minute"), "client").agg(F.count(F.lit(1)).alias("n")),
+        }
 
     def hits(self, batches: DataFrame | None = None) -> DataFrame:
         schema = "log_file string, line_no int, client string, ts timestamp, uri string"
@@ -144,47 +163,44 @@ def stream_log_lines(spark: SparkSession, source: str, schema, store_path: str,
 
 
 def ingest_deliveries(spark: SparkSession, manifest: DataFrame, lines: DataFrame, store_path: str,
-                      batch_size: int = 8) -> LineStore:
-    """Ingest log files delivery by delivery, in ``delivered_at`` order.
-
-    Each delivery's lines go to a partition of their own.  A registry of processed
-    deliveries (``registry/``) is written after each batch's data and names the
-    partitions that count, so :func:`committed_hits` never shows a delivery half
-    written.  After a stop, deliveries that are not in the registry are done again and
-    replace what they wrote, however the batches are cut then and whatever has arrived
-    meanwhile.  A file already ingested from an earlier delivery is skipped; hits carry
-    the delivery that they came from.  The manifest rows (one per delivery) drive the
-    loop; the lines never pass the driver.
+                      batch_size: int | None = None) -> LineStore:
+    """Ingest log files in the order of their deliveries (``delivered_at``, then ``delivery_id``).
+
+    All deliveries that the store's registry doesn't name are taken in one batch, so the
+    lines are read once however many there are.  ``batch_size`` cuts them into batches of
+    so many deliveries, each with a read of its own, so that less is done again after a stop.
+
+    The registry (``registry/``) is written after a batch's data and names the partitions
+    that count, so :func:`committed_hits` never shows a batch half written.  After a stop,
+    deliveries that are not in the registry are done again, however the batches are cut
+    then and whatever has arrived meanwhile.  A file already ingested from an earlier
+    delivery is skipped; hits carry the delivery that they came from.
     """
     store = LineStore(spark, store_path)
-    registry_path = f"{store.path}/registry"
-    ordered = [(r["delivery_id"], r["log_file"]) for r in
-               manifest.select("delivery_id", "log_file", "delivered_at").orderBy("delivered_at", "delivery_id").collect()]
-    done: set[int] = set()
-    ingested_files: set[str] = set()
-    if _exists(spark, registry_path):
-        for r in spark.read.parquet(registry_path).collect():
-            done.add(r["delivery_id"])
-            ingested_files.add(r["log_file"])
-    pending = [d for d in ordered if d[0] not in done]
-    for start in range(0, len(pending), batch_size):
-        chunk = pending[start:start + batch_size]
-        first_delivery: dict[str, int] = {}
-        for delivery_id, log_file in chunk:
-            if log_file not in ingested_files and log_file not in first_delivery:
-                first_delivery[log_file] = delivery_id
-        if first_delivery:
-            files = spark.createDataFrame(list(first_delivery.items()), "log_file string, delivery_id bigint")
-            batch_lines = lines.join(F.broadcast(files), "log_file")
-            store.merge_deliveries(batch_lines)
-        registry = spark.createDataFrame([(d, f, first_delivery.get(f) == d) for d, f in chunk],
-                                         "delivery_id bigint, log_file string, ingested boolean")
-        registry.coalesce(1).write.mode("append").parquet(registry_path)
-        ingested_files.update(first_delivery)
+    done = store.registry()
+    order = ["delivered_at", "delivery_id"]
+    pending = manifest.select("delivery_id", "log_file", "delivered_at").join(done, "delivery_id", "left_anti")
+    first = (pending.join(done, "log_file", "left_anti").groupBy("log_file")
+                    .agg(F.min(F.struct(*order))["delivery_id"].alias("_first")))
+    planned = pending.join(first, "log_file", "left").select(
+        "delivery_id", "log_file", "delivered_at", F.equal_null("delivery_id", "_first").alias("ingested"))
+    if batch_size is None:
+        planned = planned.withColumn("_batch", F.lit(0))
+    else:
+        planned = global_rank(planned, [F.col(c) for c in order]).withColumn("_batch", F.expr(f"(rank - 1) div {int(batch_size)}"))
+    planned = written_once(planned, "pending-deliveries")
+    batches = planned.agg(F.max("_batch")).first()[0]
+    for number in range(0 if batches is None else batches + 1):
+        batch = planned.where(F.col("_batch") == number)
+        files = batch.where("ingested").select("log_file", "delivery_id").distinct()
+        batch_id = store.next_batch()
+        if not files.isEmpty():
+            store.merge_deliveries(lines.join(F.broadcast(files), "log_file"))
+        (batch.select("delivery_id", "log_file", "ingested", F.lit(batch_id).alias("batch_id"))
+              .coalesce(1).write.mode("append").parquet(f"{store.path}/registry"))
     return store
 
 
 def committed_hits(spark: SparkSession, store: LineStore) -> DataFrame:
-    """Hits of the deliveries that the registry names as a file's source."""
-    registry = spark.read.parquet(f"{store.path}/registry").where("ingested")
-    return store.hits(registry.select(delivery_batch(F.col("delivery_id")).alias("batch_id")).distinct())
+    """Hits of the batches that the registry names."""
+    return store.hits(store.registry().where("ingested").select(registered_batch().alias("batch_id")).distinct())

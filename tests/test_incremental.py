@@ -119,3 +119,19 @@ def test_delivery_ingest_survives_a_stop_within_a_batch(spark, root, monkeypatch
     got = LS.committed_hits(spark, store).select("log_file", "line_no", "client", "ts", "uri")
     expected = jobs.log_ingest(spark, tables).join(manifest.select("log_file").distinct(), "log_file", "left_semi")
     assert_same_rows(got.collect(), expected.collect(), "deliveries after a stop")
+
+
+def test_deliveries_are_ingested_in_one_read_of_the_lines(spark, monkeypatch):
+    # Made-up lines: every file has one, which is rejected, and is delivered twice.
+    lines = spark.createDataFrame([(f"f{i}", 1, f"no log line {i}") for i in range(40)], "log_file string, line_no int, line string")
+    manifest = spark.createDataFrame([(i, f"f{i % 40}", i) for i in range(80)], "delivery_id bigint, log_file string, delivered_at int")
+    merge, merges = LS.LineStore.merge_deliveries, []
+    monkeypatch.setattr(LS.LineStore, "merge_deliveries", lambda self, batch: merges.append(1) or merge(self, batch))
+    out = tempfile.mkdtemp(prefix="deliveries-")
+    store = LS.ingest_deliveries(spark, manifest.where("delivery_id < 30"), lines, out)
+    store = LS.ingest_deliveries(spark, manifest, lines, out)
+    store = LS.ingest_deliveries(spark, manifest, lines, out)
+    assert len(merges) == 2
+    assert sorted(r.log_file for r in store.quarantine().collect()) == sorted(f"f{i}" for i in range(40))
+    assert LS.committed_hits(spark, store).count() == 0
+    assert {r.delivery_id for r in store.registry().where("ingested").collect()} == set(range(40))
