@@ -103,3 +103,12 @@ def test_clusters_cover_every_client(spark, root):
     rows = clusters.collect()
     assert len({(r["source"], r["client"]) for r in rows}) == len(rows)
     assert {r["cluster"] for r in rows} <= set(range(4))
+
+
+def test_clusters_read_their_features_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([(float(i), 1.0 + i % 3, 2.0 * i, i / 7) for i in range(50)], 2)
+    features = spark.createDataFrame(rows.map(lambda row: read.add(1) or row),
+                                     "hits double, sessions double, mean_duration_s double, once_only_per_session double")
+    assert FC.engagement_clusters(features).count() == 50
+    assert read.value == 50
