@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clickstream.functions.report import (AVG_DURATION_REPORT, UNIQUE_URL_REPORT, avg_duration_line,
                                           unique_url_line)
 from clickstream.operators import metrics as M
-from clickstream.operators.sessions import anchored_sessions, gap_sessions, window_micros
+from clickstream.operators.sessions import anchored_sessions, anchored_sessions_by_window, gap_sessions, window_micros
 from clickstream.runtime import written_once
 from clickstream.sinks.writers import write_parquet, write_text_reports
 from clickstream.sources.logs import kept_hits, read_log_files
@@ -114,14 +114,14 @@ def events_summary(hits: DataFrame, window_s: int) -> DataFrame:
 def window_sweep(hits: DataFrame, windows: Iterable[int] = (0, 60, 300, 900, 1800, 3600, 21600, 86400)) -> DataFrame:
     """Headline figures for several windows, one row per window.
 
-    The hits are persisted once and sessionized per window.
+    The hits are persisted once, and what sessions of any window need is found once.
     """
     hits = hits.persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     schema = None
     try:
-        for w in windows:
-            s = summary_figures(M.session_facts(anchored_sessions(hits, w)))
+        for w, sessioned in anchored_sessions_by_window(hits, windows):
+            s = summary_figures(M.session_facts(sessioned))
             s = s.select(F.lit(w).cast("bigint").alias("window_s"), "sessions", "multi_hit_sessions",
                          "once_only_urls", "seconds_per_hit", "engaged_clients")
             schema = s.schema

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstream.operators import metrics as M
+from clickstream.operators import sessions
 from clickstream.operators.metrics import global_rank
 from clickstream.operators.sessions import anchored_sessions, gap_sessions
 from clickstream.plans import traffic as T
@@ -153,3 +154,21 @@ def test_written_ranks_of_many_rows_have_no_gaps(spark, tmp_path):
     assert tuple(summary) == (1_000_000, 1, 1_000_000)
     following = ranked.select((F.col("rank") - 1).alias("rank"), F.struct(-F.col("key"), "id").alias("after"))
     assert ranked.join(following, "rank").where(F.struct(-F.col("key"), "id") >= F.col("after")).count() == 0
+
+
+def test_windows_share_one_look_at_the_times(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(f"c{rng.randrange(5)}", rng.randrange(20_000), f"/{i % 7}") for i in range(600)]
+    hits = spark.createDataFrame(rows, "client string, s long, uri string").selectExpr("client", "timestamp_seconds(s) AS ts", "uri")
+    find, looks = sessions.distinct_times, []
+    monkeypatch.setattr(sessions, "distinct_times", lambda *args: looks.append(1) or find(*args))
+    swept = {row.window_s: row.sessions for row in T.window_sweep(hits, (0, 60, 900)).collect()}
+    assert len(looks) == 1
+    for window_s, count in swept.items():
+        starts = 0
+        for client in {row[0] for row in rows}:
+            last = None
+            for t in sorted(s for c, s, _ in rows if c == client):
+                if last is None or t > last + window_s:
+                    last, starts = t, starts + 1
+        assert count == starts
