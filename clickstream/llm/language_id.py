@@ -275,11 +275,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str =
     every trained language.  Whole texts are read, in pieces.  Columns of the same names
     are replaced.
     """
-    @F.pandas_udf("lang_pred string, lang_score double, nats_per_char double, lang_rejected boolean")
-    def identify(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([models.identify(text) for text in texts],
-                            columns=["lang_pred", "lang_score", "nats_per_char", "lang_rejected"])
-
+    # Texts are scored one by one.  Arrow would bring thousands of them at once, and so take far more memory.
+    identify = F.udf(lambda text: models.identify(text),
+                     "lang_pred string, lang_score double, nats_per_char double, lang_rejected boolean", useArrow=False)
     language = "language" + "_" * max(map(len, docs.columns))  # longer than any column's name
     return (docs.withColumn(language, identify(F.col(text_col)))
             .withColumns({name: F.col(language)[name] for name in ("lang_pred", "lang_score", "nats_per_char", "lang_rejected")})

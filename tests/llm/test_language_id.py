@@ -67,3 +67,9 @@ def test_a_column_named_like_an_inner_one_is_kept(spark):
     docs = spark.createDataFrame([("some words", "own")], "text string, _language string")
     out = lid.identify_languages(docs, lid.train(docs.selectExpr("text", "'en' AS lang")))
     assert out.columns[:2] == docs.columns and out.first()["_language"] == "own"
+
+
+def test_texts_are_not_gathered_in_large_batches(spark):
+    docs = spark.createDataFrame([(1, "they were there")], "doc_id int, text string")
+    plan = lid.identify_languages(docs, lid.LanguageModels([], [], np.empty(0)))._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
