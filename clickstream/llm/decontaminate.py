@@ -22,8 +22,8 @@ The benchmark is the small side: its words and passages are held by the driver a
 
 from __future__ import annotations
 
+import functools
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -50,10 +50,11 @@ WINDOWS = 64
 #: Most dimensions of the latent space.
 DIMENSIONS = 384
 #: Bytes of text that are hashed at once.
-HASHED_BYTES = 1 << 20
-_WORDS, _GAPS = re.compile(r"[^\W_]+"), re.compile(r"[\W_]+")
+HASHED_BYTES = 1 << 17
+#: Words, and the characters between them that take more than a byte.
+_WORDS, _WIDE_GAPS = re.compile(r"[^\W_]+"), re.compile(r"[^\w\x00-\x7f]+")
 #: What a byte of UTF-8 counts in a word's hash, in lower case; zero between words.
-_WORD_BYTES = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 0 for b in range(128)] + list(range(128, 256)), np.uint64)
+_WORD_BYTES = bytes([ord(chr(b).lower()) if chr(b).isalnum() else 0 for b in range(128)] + list(range(128, 256)))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -69,9 +70,9 @@ def word_features(texts: pa.Array) -> Iterator[np.ndarray]:
     taken as differences of running sums over a block of texts.
     """
     block, size = [], 0
-    for text in texts.to_pylist():
-        text = text or ""
-        block.append((text if text.isascii() else _GAPS.sub(" ", text.lower())).encode("utf-8", "surrogatepass"))
+    for text in texts:  # one by one, since a batch of whole texts takes much memory
+        text = text.as_py() or ""
+        block.append((text if text.isascii() else _WIDE_GAPS.sub(" ", text.lower())).encode("utf-8", "surrogatepass"))
         size += len(block[-1])
         if size >= HASHED_BYTES:
             yield from _block_features(block)
@@ -79,13 +80,28 @@ def word_features(texts: pa.Array) -> Iterator[np.ndarray]:
     yield from _block_features(block)
 
 
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """``base`` to the power of 0, 1 and so on."""
+    powers = np.full(count, base)
+    powers[:1] = 1
+    return np.cumprod(powers, out=powers)
+
+
+@functools.cache
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse that do for all blocks but those with a very long text."""
+    return _powers(_BASE, 2 * HASHED_BYTES), _powers(_INVERSE, 2 * HASHED_BYTES)
+
+
 def _block_features(texts: list[bytes]) -> Iterator[np.ndarray]:
-    octets = _WORD_BYTES[np.frombuffer(b" ".join([*texts, b""]), np.uint8)]
+    octets = np.frombuffer(b" ".join([*texts, b""]).translate(_WORD_BYTES), np.uint8)
+    size = len(octets)
+    powers, back = _usual_powers() if size <= 2 * HASHED_BYTES else (_powers(_BASE, size), _powers(_INVERSE, size))
     edges = np.flatnonzero(np.diff(octets > 0, prepend=False))
     first, end = edges[::2], edges[1::2]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(octets * np.cumprod(np.full(len(octets), _BASE)))])
-    back = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(len(octets), _INVERSE))])
-    features = ((sums[end] - sums[first]) * back[first] * _BASE >> np.uint64(64 - FEATURES.bit_length() + 1)).astype(np.int32)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(octets * powers[:size], out=sums[1:])
+    features = ((sums[end] - sums[first]) * back[first] * _BASE * _BASE >> np.uint64(64 - FEATURES.bit_length() + 1)).astype(np.int32)
     starts = np.searchsorted(first, np.cumsum([0, *(len(text) + 1 for text in texts)]))
     return (features[a:b] for a, b in pairwise(starts))
 
@@ -93,10 +109,12 @@ def _block_features(texts: list[bytes]) -> Iterator[np.ndarray]:
 def inverse_frequencies(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Inverse document frequency of every hashed feature over all of ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(FEATURES + 1, np.int64)
+        found, last = np.zeros(FEATURES + 1, np.int64), np.zeros(FEATURES, np.int32)
         for batch in batches:
             for features in word_features(batch.column(0)):
-                found[np.unique(features)] += 1
+                places = np.arange(len(features), dtype=np.int32)
+                last[features] = places
+                found[features[last[features] == places]] += 1  # each feature where it stands last
             found[FEATURES] += len(batch)  # the last row counts the documents
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(found[used])], ["feature", "documents"])
@@ -169,10 +187,10 @@ class LatentIndex:
             near = np.flatnonzero((inside >= CANDIDATE ** 2 * whole) | covered.any(axis=1))
             if not len(near):
                 continue
-            vectors = self._project(at, np.where(at >= 0, idf, 0))[near]
+            vectors = self._project(at, np.where(at >= 0, idf, 0), near)
             cosines = vectors @ self.passages[passages].T / np.sqrt(whole[near])[:, None]
-            words = words or split_words(text.as_py())
             for row, column in zip(*np.nonzero((cosines >= CANDIDATE) | covered[near])):
+                words = words or split_words(text.as_py())
                 item, start = int(self.owner[passages[column]]), int(near[row] + first) * STRIDE
                 reach_of = len(self.words[item])
                 region = words[max(0, start - reach_of):start + 2 * STRIDE + reach_of]
@@ -186,7 +204,9 @@ class LatentIndex:
 
     def _possible(self, rows: np.ndarray) -> np.ndarray:
         """Whether a stretch of text has enough words of each item, in whatever order, to be verified."""
-        entries, _ = self.counts.of(np.unique(rows[rows >= 0]))
+        present = np.zeros(len(self.basis), bool)
+        present[rows[rows >= 0]] = True
+        entries, _ = self.counts.of(np.flatnonzero(present))
         held = np.bincount(self.counts.holders[entries], self.counts.values[entries], len(self.lengths))
         return held >= PARAPHRASE * self.lengths - 1e-6
 
@@ -195,19 +215,24 @@ class LatentIndex:
         at = np.flatnonzero(rows >= 0)
         rows, block, width = rows[at], at // STRIDE, len(self.basis)
         # A block of STRIDE words belongs to the passage that starts with it and to the one before.
-        keys = np.unique(np.concatenate([block[block < windows] * width + rows[block < windows],
-                                         (block[block > 0] - 1) * width + rows[block > 0]]))
-        window, row = np.divmod(keys, width)
+        present = np.zeros((windows, width), bool)
+        present[block[block < windows], rows[block < windows]] = True
+        present[block[block > 0] - 1, rows[block > 0]] = True
+        window, row = np.nonzero(present)
         entries, count = self.shares.of(row)
         cells = np.repeat(window * len(self.owner), count) + self.shares.holders[entries]
         return np.bincount(cells, self.shares.values[entries], windows * len(self.owner)).reshape(windows, -1) >= self.needed
 
-    def _project(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Every passage of a stretch of text in the latent space."""
+    def _project(self, rows: np.ndarray, weights: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """The passages ``near`` of a stretch of text in the latent space."""
         rest = -len(rows) % STRIDE
         rows, weights = np.pad(rows, (0, rest)).reshape(-1, STRIDE), np.pad(weights, (0, rest)).reshape(-1, 1, STRIDE)
-        blocks = np.matmul(weights.astype(np.float32), self.basis[rows])[:, 0]
-        return blocks[:-1] + blocks[1:] if len(blocks) > 1 else blocks
+        used = np.zeros(len(rows) + 1, bool)
+        used[near] = used[near + 1] = True
+        used = np.flatnonzero(used[:-1])
+        blocks = np.zeros((len(rows) + 1, self.basis.shape[1]), np.float32)
+        blocks[used] = np.matmul(weights[used].astype(np.float32), self.basis[rows[used]])[:, 0]
+        return blocks[near] + blocks[near + 1]
 
     def _verify(self, item: int, region: list[str]) -> tuple[float, str | None]:
         words, answer = self.words[item], self.answers[item]

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
+from clickstream.llm import decontaminate
 from clickstream.llm.decontaminate import (common_subsequence, document_benchmark_leaks, find_benchmark_leaks, split_words,
                                             word_features)
 
@@ -113,3 +115,29 @@ def test_features_follow_the_words():
     found = list(word_features(pa.array(texts, pa.string())))
     assert [len(f) for f in found] == [len(split_words(t)) for t in texts]
     assert found[3][0] == found[3][2] == found[6][0] and found[3][1] == found[6][1] != found[3][0]
+
+
+def test_texts_without_candidates_are_not_split(monkeypatch):
+    words = [f"item{n}" for n in range(32)]
+    index = decontaminate.build_index([{"id": 1, "text": " ".join(words)}], np.ones(decontaminate.FEATURES))
+    scattered = " ".join(f"{word} {word} {word} " + " ".join(f"other{n}" for n in range(13)) for word in words)
+    texts = pa.array([scattered, " ".join(words)], pa.string())
+    features = list(word_features(texts))
+    assert [match[0] for match in index.search(texts[1], features[1])] == [1]
+
+    def split(text):
+        raise AssertionError("no passage is near the item")
+
+    monkeypatch.setattr(decontaminate, "split_words", split)
+    assert index.search(texts[0], features[0]) == []
+
+
+def test_features_do_not_depend_on_the_size_of_a_block(monkeypatch):
+    texts = pa.array(["Some words, and «ünï» words — again_and again " * n for n in range(1, 9)], pa.string())
+    whole = [f.tolist() for f in word_features(texts)]
+    monkeypatch.setattr(decontaminate, "HASHED_BYTES", 50)
+    decontaminate._usual_powers.cache_clear()
+    try:
+        assert [f.tolist() for f in word_features(texts)] == whole
+    finally:
+        decontaminate._usual_powers.cache_clear()
