@@ -108,38 +108,41 @@ def pagerank(edges: DataFrame, *, damping: float = DAMPING, tol: float = 1e-8,
     Spreading the dangling rank uniformly, like the teleport, only rescales the
     solution: ``pr = x / sum(x)`` where ``x = (1 - d) / N + d * M x`` and ``M``
     has no columns for dangling nodes.  So each iteration is one
-    sparse product: the edge table, partitioned by target and checkpointed,
+    sparse product: the edge table, partitioned by source and checkpointed,
     joins the rank vector (broadcast when the node count, checked first, is
-    small enough) and sums per target.  Every ``check_every`` iterations the
+    small enough) and sums per target.  Nodes are numbered first, so that
+    iterations move numbers and not URLs, and each has an edge of weight zero
+    to itself, so that the sums cover all nodes.  Every ``check_every`` iterations the
     lineage is cut with a checkpoint and the largest relative change is
     measured; iteration stops below ``tol``, and ``ArithmeticError`` is raised if
     ``max_iter`` iterations do not reach it.  The error left is at most about
     ``tol * d / (1 - d)`` relative.
     """
     out_w = edges.groupBy("from_uri").agg(F.sum("transitions").alias("_out"))
-    probs = (edges.join(out_w, "from_uri")
-                  .select(F.col("from_uri").alias("src"), F.col("to_uri").alias("dst"),
-                          (F.col("transitions") / F.col("_out")).alias("p")))
     nodes = (edges.select(F.col("from_uri").alias("uri")).unionByName(edges.select(F.col("to_uri").alias("uri")))
-                  .distinct())
+                  .distinct().withColumn("node", F.monotonically_increasing_id()).checkpoint())
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("uri", F.lit(None).cast("double").alias("pagerank"))
-    probs = probs.repartition("dst").checkpoint()
-    nodes = nodes.repartition("uri").checkpoint()
+    probs = (edges.join(out_w, "from_uri")
+                  .join(nodes.select(F.col("uri").alias("from_uri"), F.col("node").alias("src")), "from_uri")
+                  .join(nodes.select(F.col("uri").alias("to_uri"), F.col("node").alias("dst")), "to_uri")
+                  .select("src", "dst", (F.col("transitions") / F.col("_out")).alias("p"))
+                  .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))))
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probs = probs.repartition(partitions, "src").checkpoint()
     small = n_nodes <= BROADCAST_NODES
     teleport = (1.0 - damping) / n_nodes
-    x = nodes.select("uri", F.lit(1.0 / n_nodes).alias("x")).checkpoint()
+    x = nodes.select("node", F.lit(1.0 / n_nodes).alias("x"))
     checked = x
     for i in range(1, max_iter + 1):
-        side = F.broadcast(x) if small else x
-        contrib = (probs.join(side.withColumnRenamed("uri", "src"), "src")
-                        .groupBy(F.col("dst").alias("uri")).agg(F.sum(F.col("x") * F.col("p")).alias("_in")))
-        x = nodes.join(contrib, "uri", "left").select(
-            "uri", (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("x"))
+        side = F.broadcast(x) if small else x.hint("shuffle_hash")
+        x = (probs.join(side.withColumnRenamed("node", "src"), "src")
+                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
+                  .select("node", (F.lit(teleport) + F.lit(damping) * F.col("_in")).alias("x")))
         if i % check_every == 0 or i == max_iter:
             x = x.checkpoint()
-            change = (x.join(checked.withColumnRenamed("x", "_old"), "uri")
+            change = (x.join(checked.withColumnRenamed("x", "_old"), "node")
                        .agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x")).alias("d")).first()["d"])
             checked = x
             if change is not None and change < tol:
@@ -147,4 +150,5 @@ def pagerank(edges: DataFrame, *, damping: float = DAMPING, tol: float = 1e-8,
     else:
         raise ArithmeticError(f"ranks still change by {change:g} after {max_iter} iterations; tolerance is {tol:g}")
     total = x.agg(F.sum("x").alias("_sum"))
-    return x.crossJoin(F.broadcast(total)).select("uri", (F.col("x") / F.col("_sum")).alias("pagerank"))
+    return (nodes.join(x, "node").crossJoin(F.broadcast(total))
+                 .select("uri", (F.col("x") / F.col("_sum")).alias("pagerank")))

@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pytest
 
 from clickstream import jobs
 from clickstream.operators import forecast as FC
@@ -112,3 +113,13 @@ def test_clusters_read_their_features_once(spark):
                                      "hits double, sessions double, mean_duration_s double, once_only_per_session double")
     assert FC.engagement_clusters(features).count() == 50
     assert read.value == 50
+
+
+def test_pagerank_moves_numbers_instead_of_urls(spark, monkeypatch):
+    edges = spark.createDataFrame([("/a", "/b", 2), ("/b", "/c", 1), ("/c", "/a", 5)], "from_uri string, to_uri string, transitions long")
+    kept, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda df, *args: kept.append(dict(df.dtypes)) or checkpoint(df, *args))
+    monkeypatch.setattr(P, "BROADCAST_NODES", 0)
+    ranks = {r["uri"]: r["pagerank"] for r in P.pagerank(edges).collect()}
+    assert ranks == pytest.approx({"/a": 1 / 3, "/b": 1 / 3, "/c": 1 / 3})
+    assert len(kept) > 2 and not any("string" in columns.values() for columns in kept[1:])
